@@ -21,38 +21,47 @@ POST_COLUMNS = ["ts", "user_name", "text", "age", "gender"]
 REJECT_REASONS = ["tombstone", "field_count", "bad_time", "bad_age"]
 
 
-def post_fields(line: Column) -> dict[str, Column]:
-    """Typed fields and the rejection reason of one post line (NULL reason when valid)."""
-    fields = F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
-    n = F.size(fields)
+def _typed_fields(fields: Column) -> dict[str, Column]:
     t, age_text = F.get(fields, 0), F.get(fields, 3)
     ts = F.when(
         full_match(t, TIME_PATTERN),
         F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX")),
     )
     age = F.when(full_match(age_text, AGE_PATTERN), age_text.try_cast("int"))
-    gender = F.get(fields, 4)
-    reason = (
+    return {"ts": ts, "user_name": F.get(fields, 1), "text": F.get(fields, 2), "age": age, "gender": F.get(fields, 4)}
+
+
+def _reason(line: Column, fields: Column, ts: Column, age: Column) -> Column:
+    return (
         F.when(line.isNull(), "tombstone")
-        .when(n != 5, "field_count")
+        .when(F.size(fields) != 5, "field_count")
         .when(ts.isNull(), "bad_time")
         .when(age.isNull(), "bad_age")
-        .when(gender == "", "field_count")
     )
-    return {
-        "ts": ts,
-        "user_name": F.get(fields, 1),
-        "text": F.get(fields, 2),
-        "age": age,
-        "gender": gender,
-        "reject_reason": reason,
-    }
+
+
+def post_fields(line: Column) -> dict[str, Column]:
+    """Typed fields and the rejection reason of one post line (NULL reason when valid), as
+    self-contained expressions."""
+    fields = F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
+    typed = _typed_fields(fields)
+    return {**typed, "reject_reason": _reason(line, fields, typed["ts"], typed["age"])}
 
 
 def with_post_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the typed post fields and ``reject_reason`` to every row."""
-    fields = post_fields(F.col(line_col))
-    return df.select("*", *[c.alias(name) for name, c in fields.items()])
+    """Add the typed post fields and ``reject_reason`` to every row.
+
+    The line is split once and each field typed once.  The results leave through a one-row
+    ``inline`` (a generator): a filter on them then stays above it, instead of being rewritten
+    into the scan with the split and the regular expressions repeated for every condition.
+    """
+    line = F.col(line_col)
+    split = df.withColumn("_fields", F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1))
+    typed = split.select("*", *[c.alias(f"_{n}") for n, c in _typed_fields(F.col("_fields")).items()])
+    reason = _reason(line, F.col("_fields"), F.col("_ts"), F.col("_age"))
+    names = ["ts", "user_name", "text", "age", "gender"]
+    out = F.struct(*[F.col(f"_{n}").alias(n) for n in names], reason.alias("reject_reason"))
+    return typed.select(*df.columns, F.inline(F.array(out)))
 
 
 def parse_post_lines(df: DataFrame, line_col: str = "line", on_error: str = "drop") -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.time import latest_windows_span, latest_windows_weight, ts_literal
+from postpulse.functions.time import latest_windows_span, latest_windows_weight, pane_index, ts_literal
 
 WINDOW_SIZE_S = 60
 WINDOW_SLIDE_S = 5
@@ -38,15 +38,36 @@ def window_counts(
     slide_s: int = WINDOW_SLIDE_S,
     count_col: str = "count",
 ) -> DataFrame:
-    """Occurrences per sliding window and key: ``window_end, *keys, count``."""
-    w = F.window(ts_col, interval(size_s), interval(slide_s))
+    """Occurrences per sliding window and key: ``window_end, *keys, count``.
+
+    A stream groups by ``F.window`` so that the watermark can close windows.  A batch groups by
+    the integer index of the window end instead, which hashes and compares faster than the
+    window struct; both give the same windows.
+    """
+    if occurrences.isStreaming:
+        w = F.window(ts_col, interval(size_s), interval(slide_s))
+        return (
+            occurrences.groupBy(w.alias("window"), *keys)
+            .agg(F.count(F.lit(1)).alias(count_col))
+            .select(F.col("window.end").alias("window_end"), *keys, count_col)
+        )
     return (
-        occurrences.groupBy(w.alias("window"), *keys)
+        with_window_end_index(occurrences, ts_col, size_s, slide_s)
+        .groupBy("end_index", *keys)
         .agg(F.count(F.lit(1)).alias(count_col))
-        .select(F.col("window.end").alias("window_end"), *keys, count_col)
+        .select(F.timestamp_seconds(F.col("end_index") * slide_s).alias("window_end"), *keys, count_col)
     )
 
 
+def with_window_end_index(df: DataFrame, ts_col: str = "ts", size_s: int = WINDOW_SIZE_S,
+                          slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
+    """One row per input row and window holding it, with ``end_index = window_end / slide``."""
+    if size_s % slide_s:
+        raise ValueError("window size must be a whole number of slides")
+    p = pane_index(F.col(ts_col), slide_s)
+    return df.withColumn("end_index", F.explode(F.sequence(p + 1, p + size_s // slide_s)))
+
+
 def within_latest_span(df: DataFrame, as_of_s: int, n_windows: int, ts_col: str = "ts",
                        size_s: int = WINDOW_SIZE_S, slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
     """Rows whose time can lie in one of the newest ``n_windows`` windows ending by ``as_of``."""

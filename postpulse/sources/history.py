@@ -24,17 +24,18 @@ def with_window_hour(counts: DataFrame) -> DataFrame:
 def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None) -> None:
     """Replace the window hours present in ``counts`` under ``path``.
 
-    Rows are clustered by partition before writing, so each hour gets few files rather than one
-    per task; ``files_per_hour`` spreads a large hour over that many files.
+    By default the rows are written as they come from the aggregate that made them, already
+    spread over all tasks, so no extra shuffle is added: every task writes its share of each
+    hour, one hour at a time.  With ``files_per_hour`` the rows are first clustered by hour and a
+    hash of the key into that many buckets, so each hour gets at most that many files
+    (``1`` for the compaction of an hour into one file).
     """
     rows = with_window_hour(counts.select(*HISTORY_COLUMNS))
-    if files_per_hour and files_per_hour > 1:
+    if files_per_hour:
         spread = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.lit(files_per_hour))
-        rows = rows.repartition(*PARTITION_COLUMNS, spread)
-    else:
-        rows = rows.repartition(*PARTITION_COLUMNS)
+        rows = rows.repartition(*PARTITION_COLUMNS, spread) if files_per_hour > 1 else rows.repartition(*PARTITION_COLUMNS)
     (
-        rows.sortWithinPartitions("window_end")
+        rows.sortWithinPartitions(*PARTITION_COLUMNS, "window_end")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTITION_COLUMNS)
