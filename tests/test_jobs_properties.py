@@ -264,3 +264,20 @@ def test_dashboard_windows_ignore_posts_outside_span(spark, small_dir, as_of):
     label = {"f": "female", "m": "male", "o": "other"}
     want = sorted((label[g], w, -nf) for g, items in best.items() for nf, w in sorted(items)[:10])
     assert full == want
+
+
+def test_topic_model_ranks_topics_per_window(spark, small_dir):
+    from postpulse.plans.topics import popular_topic_model
+    from postpulse.plans.topic import window_post_volume
+
+    rows = popular_topic_model(spark, small_dir, topics=4, iterations=5).collect()
+    volume = {r.window_end: r.posts for r in window_post_volume(spark, small_dir).collect()}
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r.window_end].append(r)
+        assert 0 <= r.topic < 4 and r.topic_terms
+    for end, group in groups.items():
+        group.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in group] == list(range(1, len(group) + 1)) and len(group) <= 3
+        assert sum(r.posts for r in group) <= volume[end]
+        assert [(-r.posts, r.topic) for r in group] == sorted((-r.posts, r.topic) for r in group)
