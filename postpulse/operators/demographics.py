@@ -31,3 +31,17 @@ def with_demographics(df: DataFrame, key_cols: list[str], seed: int = 42) -> Dat
 def with_squeezed_time(df: DataFrame, key_cols: list[str], start_s: int, span_s: int, seed: int = 42) -> DataFrame:
     """Add ``ts``: a whole second in ``[start, start + span_s)``."""
     return df.withColumn("ts", F.timestamp_seconds(F.lit(start_s) + _bucket(key_cols, seed, "time", span_s)))
+
+
+def with_arrival_time(df: DataFrame, arrival_col: str | None = None, out_col: str = "ts") -> DataFrame:
+    """Stamp each row with its arrival time: the given column (such as a topic record's broker
+    time) or, without one, the time the query runs.  Windows then follow arrival, not post, time."""
+    stamp = F.col(arrival_col) if arrival_col else F.current_timestamp()
+    return df.withColumn(out_col, stamp)
+
+
+def with_age_band(df: DataFrame, age_col: str = "age", out_col: str = "age_band") -> DataFrame:
+    """Add the decade band of the age ('10s' .. '60s', NULL from 70)."""
+    from postpulse.functions.text import age_band
+
+    return df.withColumn(out_col, age_band(F.col(age_col)))

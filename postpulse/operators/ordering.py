@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import floor_div
+from postpulse.session import work_root
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows whose ``order_col`` is strictly smaller
     (NULL for the earliest rows).  ``order_col`` is a TIMESTAMP."""
+    work_root(df.sparkSession)
+    # One row per distinct order value; it feeds all three levels, so it is computed once.
     values = df.groupBy(F.col(order_col).alias("_o")).agg(F.max(value_col).alias("_v")).withColumns(
         {"_sec": floor_div(F.unix_micros("_o"), 1_000_000)}
-    ).withColumn("_min", floor_div(F.col("_sec"), 60))
+    ).withColumn("_min", floor_div(F.col("_sec"), 60)).checkpoint()
 
     minutes = values.groupBy("_min").agg(F.max("_v").alias("_mv")).withColumn(
         "_before_min", F.max("_mv").over(Window.orderBy("_min").rowsBetween(Window.unboundedPreceding, -1))

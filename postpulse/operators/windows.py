@@ -128,3 +128,22 @@ def tumbling_counts(occurrences: DataFrame, keys: list[str], seconds: int = 60,
     return occurrences.groupBy(pane_end(F.col(ts_col), seconds).alias(end_col), *keys).agg(
         F.count(F.lit(1)).alias(count_col)
     )
+
+
+def with_window_label(counts: DataFrame, end_col: str = "window_end") -> DataFrame:
+    """Add ``window_label``: the window end as ``HH:mm:ss`` UTC, for display only (it repeats
+    every day, so order and group by the end itself)."""
+    from postpulse.functions.time import hms_label
+
+    return counts.withColumn("window_label", hms_label(F.col(end_col)))
+
+
+def sort_by_frequency(counts: DataFrame, keys: list[str], count_col: str = "count") -> DataFrame:
+    """Each window's rows by count descending, ties by the keys ascending (a range-partitioned
+    global sort, so no single task holds everything)."""
+    return counts.orderBy("window_end", F.desc(count_col), *keys)
+
+
+def sort_bigrams(bigrams: DataFrame) -> DataFrame:
+    """Each window's pairs by first word, then second word."""
+    return bigrams.orderBy("window_end", "word1", "word2")

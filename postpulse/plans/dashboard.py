@@ -83,13 +83,18 @@ def tag_menu_trend(spark: SparkSession, tables_dir: str, board: str = "tag_menu"
 
 
 def word_age_distribution(spark: SparkSession, tables_dir: str, word: str = "coffee", as_of: str = DEFAULT_AS_OF,
-                          n_windows: int = DEFAULT_WINDOWS) -> DataFrame:
-    """Total use of one word per age band over the newest windows (70 and over is its own NULL band)."""
+                          n_windows: int = DEFAULT_WINDOWS, merge_bands: bool = True) -> DataFrame:
+    """Total use of one word per age band over the newest windows (70 and over is its own NULL band).
+
+    ``merge_bands=False`` keeps one row per raw age, labelled with its band, as a query grouping
+    by the age column itself returns.
+    """
     t = TopicInputs(spark, tables_dir)
     as_of_s = epoch_seconds(as_of)
     occ = t.words(_recent_posts(t, as_of_s, n_windows), keep=["ts", "age"]).where(F.col("word") == word)
     occ = occ.withColumn("age_band", age_band(F.col("age")))
-    return latest_window_sums(occ, ["age_band"], as_of_s, n_windows).select("age_band", F.lit(word).alias("word"), "frequency")
+    keys = ["age_band"] if merge_bands else ["age_band", "age"]
+    return latest_window_sums(occ, keys, as_of_s, n_windows).select("age_band", F.lit(word).alias("word"), "frequency")
 
 
 def next_words(spark: SparkSession, tables_dir: str, word: str = "coffee", as_of: str = DEFAULT_AS_OF,

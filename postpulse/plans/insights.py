@@ -134,7 +134,9 @@ def word_pmi(spark: SparkSession, tables_dir: str, min_pair_posts: int = 10) ->
     the result exact while removing the long tail of rare terms.
     """
     t = TopicInputs(spark, tables_dir)
-    post_terms = t.terms(keep=RECORD_KEY).select(*RECORD_KEY, "term").distinct()
+    work_root(spark)
+    # Each post's distinct terms feed the term counts, the post count and the pairs: made once.
+    post_terms = t.terms(keep=RECORD_KEY).select(*RECORD_KEY, "term").distinct().checkpoint()
     term_posts = post_terms.groupBy("term").agg(F.count(F.lit(1)).alias("c"))
     total_posts = post_terms.select(*RECORD_KEY).distinct().count()
     frequent = term_posts.where(F.col("c") >= min_pair_posts)

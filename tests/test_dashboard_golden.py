@@ -84,3 +84,20 @@ def test_watch_series_is_zero_filled(spark, tables):
 def test_latest_window_top_words(spark, tables):
     got = rows(dashboard.latest_window_top_words(spark, tables, as_of="2024-01-01 00:01:00", n=3), "rank", "word", "count")
     assert got == [(1, "work", 4), (2, "today", 3), (3, "night", 1)]
+
+
+def test_word_age_distribution_literal_rows(spark, tables):
+    got = rows(dashboard.word_age_distribution(spark, tables, word="work", as_of=AS_OF, n_windows=2, merge_bands=False),
+               "age_band", "frequency")
+    assert got == [("10s", 2), ("20s", 1), ("20s", 2)]
+
+
+def test_arrival_time_and_labels(spark):
+    from postpulse.operators.demographics import with_arrival_time, with_age_band
+    from postpulse.operators.windows import with_window_label
+
+    df = spark.createDataFrame([(W1, 19)], "window_end TIMESTAMP, age INT")
+    row = with_age_band(with_window_label(with_arrival_time(df, "window_end", "arrived"))).first()
+    assert (row.window_label, row.age_band, row.arrived) == ("00:01:00", "10s", row.window_end)
+    now = with_arrival_time(df).first().ts
+    assert now is not None
