@@ -56,3 +56,47 @@ def write_latest(counts: DataFrame, path: str) -> None:
     newest = counts.groupBy("kind").agg(F.max("window_end").alias("window_end"))
     latest = counts.join(F.broadcast(newest), ["kind", "window_end"], "left_semi")
     latest.select(*HISTORY_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(path)
+
+
+def partition_sizes(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
+    """``(kind, window_hour, bytes)`` of every history partition, from file-system metadata."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/kind=*/window_hour=*")) or []
+    sizes = []
+    for status in statuses:
+        hour_dir = status.getPath()
+        kind = hour_dir.getParent().getName().split("=", 1)[1]
+        hour = hour_dir.getName().split("=", 1)[1]
+        sizes.append((kind, hour, int(fs.getContentSummary(hour_dir).getLength())))
+    return sizes
+
+
+def compact_history(spark: SparkSession, path: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
+    """Rewrite every window-hour partition into few large files, rows unchanged.
+
+    Each hour gets ``ceil(bytes / target_file_bytes)`` files, so a small hour becomes one file and
+    a large one is still written by several tasks.  One job reads the hours and writes them anew;
+    dynamic partition overwrite stages the new files and swaps each hour in at job commit, after
+    every task has read the old ones, so readers see either the old or the new hour.
+    """
+    sizes = partition_sizes(spark, path)
+    if not sizes:
+        return
+    plan = spark.createDataFrame(
+        [(k, h, max(1, -(-b // target_file_bytes))) for k, h, b in sizes], "kind STRING, window_hour STRING, files INT"
+    )
+    rows = spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING").parquet(path)
+    # One row per partition of the table: a small, bounded lookup.
+    planned = rows.join(F.broadcast(plan), PARTITION_COLUMNS)
+    bucket = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.col("files"))
+    (
+        planned.repartition(*PARTITION_COLUMNS, bucket)
+        .sortWithinPartitions(*PARTITION_COLUMNS, "window_end")
+        .select(*HISTORY_COLUMNS, "window_hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )

@@ -34,9 +34,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--trigger", default=jobs.DEFAULT_TRIGGER)
     parser.add_argument("--watermark", default=jobs.DEFAULT_WATERMARK)
     parser.add_argument("--available-now", action="store_true")
+    parser.add_argument("--state-partitions", type=int, default=200,
+                        help="shuffle partitions of the state; fixed by the first run of a checkpoint")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"postpulse-{args.source}-trends").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"postpulse-{args.source}-trends")
+        .config("spark.sql.shuffle.partitions", str(args.state_partitions))
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.session.timeZone", "UTC")
+        .getOrCreate()
+    )
     stop = stop_terms(read_stop_file(spark, args.stop)) if args.stop else default_stop_terms(spark)
     if args.source == "topic":
         if not (args.servers and args.topics and args.group):

@@ -234,7 +234,10 @@ def test_compaction_keeps_rows_and_merges_files(spark, small_dir):
     assert max(_files_per_hour(path).values()) > 1
     history.compact_history(spark, path)
     assert set(_files_per_hour(path).values()) == {1}
+    history.compact_history(spark, path, target_file_bytes=1)
+    assert max(_files_per_hour(path).values()) > 1
     assert sorted(tuple(r) for r in read_history(spark, path).collect()) == before
+    assert not glob.glob(os.path.join(path, ".spark-staging*"))
 
 
 def test_post_table_merge_adds_only_new_records(spark, small_dir):
