@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postpulse.functions.time import epoch_seconds
 from postpulse.operators.demographics import with_demographics, with_squeezed_time

@@ -14,7 +14,7 @@ from postpulse.operators.dedupe import earliest_copies
 from postpulse.operators.ordering import prior_max
 from postpulse.operators.windows import WINDOW_SIZE_S, WINDOW_SLIDE_S, window_counts
 from postpulse.plans.inputs import TopicInputs
-from postpulse.sources.feed import RECORD_KEY, decode_payloads, rejected_records
+from postpulse.sources.feed import RECORD_KEY, decode_payloads
 from postpulse.sources.stop import unmatchable_stop_entries as unmatchable_entries
 from postpulse.functions.text import clean_text
 

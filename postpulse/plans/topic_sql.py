@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from postpulse.plans.posts_sql import POSTS_CTES, TOPIC_CTES, TWELVE, UTF8_REPAIRED_PAYLOAD, window_end_of, CLEAN_TEXT
+from postpulse.plans.posts_sql import CLEAN_TEXT, POSTS_CTES, TOPIC_CTES, TWELVE, window_end_of
 
 _KEY = "topic_name, msg_partition, msg_offset"
 

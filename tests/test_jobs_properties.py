@@ -249,6 +249,8 @@ def test_post_table_merge_adds_only_new_records(spark, small_dir):
     history.ingest_posts(spark, records, f"{root}/posts", f"{root}/quarantine")
     again = [(r.topic_name, r.msg_partition, r.msg_offset) for r in spark.read.parquet(f"{root}/posts").collect()]
     assert sorted(again) == sorted(keys)
+    quarantined = [(r.topic_name, r.msg_partition, r.msg_offset) for r in spark.read.parquet(f"{root}/quarantine").collect()]
+    assert quarantined and len(quarantined) == len(set(quarantined))
 
 
 @pytest.mark.parametrize("as_of", ["2026-05-04 20:00:00", "2026-05-04 18:30:00"])
@@ -284,3 +286,21 @@ def test_topic_model_ranks_topics_per_window(spark, small_dir):
         assert [r["rank"] for r in group] == list(range(1, len(group) + 1)) and len(group) <= 3
         assert sum(r.posts for r in group) <= volume[end]
         assert [(-r.posts, r.topic) for r in group] == sorted((-r.posts, r.topic) for r in group)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from postpulse.plans import dashboard
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((
+                sorted(tuple(r) for r in topic.window_bigram_counts(spark, small_dir).collect()),
+                sorted(tuple(r) for r in dashboard.top_words_by_gender(spark, small_dir).collect()),
+                sorted(tuple(r) for r in insights.next_word_table(spark, small_dir).collect()),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
