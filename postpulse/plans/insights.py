@@ -236,3 +236,36 @@ def watch_series_backfill(spark: SparkSession, tables_dir: str, board: str = "li
     return grid.join(counts, ["window_end", "term"], "left").select(
         "window_end", "term", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
+
+
+def poster_activity_rate(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` most active user names of every whole minute, with their share of that minute's
+    posts, to spot accounts (relays, bots) that dominate the feed.  Re-sent copies count."""
+    from postpulse.functions.time import pane_end
+
+    posts = TopicInputs(spark, tables_dir).posts.select(pane_end(F.col("ts"), 60).alias("minute_end"), "user_name")
+    per_user = posts.groupBy("minute_end", "user_name").agg(F.count(F.lit(1)).alias("posts"))
+    totals = per_user.groupBy("minute_end").agg(F.sum("posts").alias("all_posts"))
+    best = top_k(per_user, ["minute_end"], [F.desc("posts"), F.asc("user_name")], n)
+    return best.join(totals, "minute_end").select(
+        "minute_end", F.col("rank").cast("int").alias("rank"), "user_name", "posts",
+        (F.col("posts") / F.col("all_posts")).alias("share"),
+    )
+
+
+def tag_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hashtag's uses per whole hour and age band, and its share of all tag uses of that
+    hour and band: which audiences carry a tag."""
+    from postpulse.functions.time import pane_end
+
+    tags = TopicInputs(spark, tables_dir).tags(keep=["ts", "age"]).withColumn("age_band", age_band(F.col("age")))
+    uses = tags.groupBy(pane_end(F.col("ts"), 3600).alias("hour_end"), "age_band", "tag").agg(F.count(F.lit(1)).alias("uses"))
+    # Totals per hour and band are a small table; joining them avoids a window over all tags of a band.
+    totals = uses.groupBy(F.col("hour_end").alias("t_hour"), F.col("age_band").alias("t_band")).agg(
+        F.sum("uses").alias("all_uses")
+    )
+    # The NULL band (70 and over) is a group of its own, so the bands are matched null-safely.
+    same = (F.col("hour_end") == F.col("t_hour")) & F.col("age_band").eqNullSafe(F.col("t_band"))
+    return uses.join(totals, same, "left").select(
+        "hour_end", "age_band", "tag", "uses", (F.col("uses") / F.col("all_uses")).alias("share")
+    )

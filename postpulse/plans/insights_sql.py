@@ -82,3 +82,16 @@ TAG_TOPIC_CLUSTERS_SQL = (
     "labels AS (SELECT tag, min(other) AS cluster_id FROM reach GROUP BY 1)\n"
     "SELECT tag, cluster_id, (count(*) OVER (PARTITION BY cluster_id))::BIGINT AS cluster_size FROM labels"
 ).replace("WITH ", "WITH RECURSIVE ", 1)
+
+POSTER_ACTIVITY_RATE_SQL = (
+    TOPIC_CTES + "per_user AS (SELECT " + _MINUTE_END + " AS minute_end, user_name, count(*)::BIGINT AS posts FROM posts GROUP BY 1, 2),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY minute_end ORDER BY posts DESC, user_name) AS rank, "
+    "sum(posts) OVER (PARTITION BY minute_end) AS all_posts FROM per_user)\n"
+    "SELECT minute_end, rank::INTEGER AS rank, user_name, posts, posts / all_posts AS share FROM ranked WHERE rank <= 5"
+)
+
+TAG_SHARE_BY_AGE_BAND_SQL = (
+    TOPIC_CTES + "uses AS (SELECT make_timestamp(((floor(epoch(ts) / 3600))::BIGINT + 1) * 3600 * 1000000) AS hour_end, "
+    + _BAND + " AS age_band, term AS tag, count(*)::BIGINT AS uses FROM tags GROUP BY 1, 2, 3)\n"
+    "SELECT hour_end, age_band, tag, uses, uses / sum(uses) OVER (PARTITION BY hour_end, age_band) AS share FROM uses"
+)
