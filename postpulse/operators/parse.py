@@ -40,14 +40,6 @@ def _reason(line: Column, fields: Column, ts: Column, age: Column) -> Column:
     )
 
 
-def post_fields(line: Column) -> dict[str, Column]:
-    """Typed fields and the rejection reason of one post line (NULL reason when valid), as
-    self-contained expressions."""
-    fields = F.split(F.regexp_replace(line, r"\t+\z", ""), "\t", -1)
-    typed = _typed_fields(fields)
-    return {**typed, "reject_reason": _reason(line, fields, typed["ts"], typed["age"])}
-
-
 def with_post_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the typed post fields and ``reject_reason`` to every row.
 

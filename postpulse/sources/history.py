@@ -52,10 +52,15 @@ def read_history(spark: SparkSession, path: str, kind: str | None = None) -> Dat
 
 
 def write_latest(counts: DataFrame, path: str) -> None:
-    """Overwrite the latest snapshot with the newest window present in ``counts``, per kind."""
+    """Overwrite the latest snapshot of every kind present in ``counts`` with its newest window;
+    kinds absent from ``counts`` keep their snapshot."""
+    # At most one row per kind (three kinds): a bounded broadcast.
     newest = counts.groupBy("kind").agg(F.max("window_end").alias("window_end"))
     latest = counts.join(F.broadcast(newest), ["kind", "window_end"], "left_semi")
-    latest.select(*HISTORY_COLUMNS).write.mode("overwrite").partitionBy("kind").parquet(path)
+    (
+        latest.select(*HISTORY_COLUMNS).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("kind").parquet(path)
+    )
 
 
 def partition_sizes(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:

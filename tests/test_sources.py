@@ -77,3 +77,13 @@ def test_post_log_round_trip(spark):
     assert back == ["2024-01-01 00:00:01\tann\ttwo lines here\t21\tf", "2024-01-01 00:00:02\tbob\t\t30\tm"]
     assert all(r.file_path.startswith("file:") or r.file_path.startswith("/") for r in read_log_files(spark, folder).collect())
     assert read_log_files(spark, folder).where(F.col("line").contains("\n")).count() == 0
+
+
+def test_window_sorts(spark):
+    from postpulse.operators.windows import sort_bigrams, sort_by_frequency
+
+    e1, e2 = datetime(2024, 1, 1, 0, 1), datetime(2024, 1, 1, 0, 2)
+    words = spark.createDataFrame([(e2, "b", 1), (e1, "a", 1), (e1, "c", 3), (e1, "b", 1)], "window_end TIMESTAMP, word STRING, count BIGINT")
+    assert [(r.window_end, r.word) for r in sort_by_frequency(words, ["word"]).collect()] == [(e1, "c"), (e1, "a"), (e1, "b"), (e2, "b")]
+    pairs = spark.createDataFrame([(e1, "b", "a", 9), (e1, "a", "z", 1), (e1, "a", "b", 5)], "window_end TIMESTAMP, word1 STRING, word2 STRING, count BIGINT")
+    assert [(r.word1, r.word2) for r in sort_bigrams(pairs).collect()] == [("a", "b"), ("a", "z"), ("b", "a")]
