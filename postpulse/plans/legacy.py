@@ -15,7 +15,7 @@ from postpulse.functions.text import age_band, gender_label
 from postpulse.functions.time import hms_label
 from postpulse.operators.ranking import global_top_k, top_k
 from postpulse.session import fresh_folder
-from postpulse.sources.counts import HISTORY_COLUMNS, count_rows, dropped_count_lines
+from postpulse.sources.counts import HISTORY_COLUMNS, count_rows, dropped_count_lines, parse_count_lines
 from postpulse.sources.history import read_history, write_history
 from postpulse.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def newest_windows(rows: DataFrame, n_windows: int, as_of=None, slide_s: int = S
     if as_of is None:
         as_of = newest_window_end(rows)
     if as_of is None:
-        return rows.limit(0)
+        return rows.where(F.lit(False))
     lo = F.lit(as_of) - F.expr(f"INTERVAL {n_windows * slide_s} SECONDS")
     return rows.where((F.col("window_end") > lo) & (F.col("window_end") <= F.lit(as_of)))
 
@@ -46,8 +46,12 @@ def newest_windows(rows: DataFrame, n_windows: int, as_of=None, slide_s: int = S
 def dashboard_history_load(spark: SparkSession, tables_dir: str, n_windows: int = DEFAULT_WINDOWS,
                            as_of=None, register_views: bool = True) -> DataFrame:
     """Newest windows of every root with readable labels; also registers one view per kind."""
-    rows = count_rows(read_table(spark, tables_dir, "count_file_lines"))
-    recent = newest_windows(rows, n_windows, as_of).select(
+    lines = read_table(spark, tables_dir, "count_file_lines")
+    if as_of is None:
+        # The newest window of any window file, even one whose lines are all unreadable.
+        parsed = parse_count_lines(lines)
+        as_of = newest_window_end(parsed.where(F.col("kind").isNotNull()))
+    recent = newest_windows(count_rows(lines), n_windows, as_of).select(
         "kind", "window_end", hms_label(F.col("window_end")).alias("window_label"),
         "term1", "term2", "age", "gender", "count",
     )
