@@ -12,6 +12,7 @@ from pyspark.ml.feature import StopWordsRemover
 from postpulse.plans import dashboard, insights
 from tests.conftest import feed_rows, post_line, utc, write_tables
 
+# Posts made up for the test.
 POSTS = [
     ("2024-01-01 00:00:01", "ann", "Work today, work! #F1", 21, "f"),
     ("2024-01-01 00:00:03", "bob", "I don't work today #f1", 22, "m"),

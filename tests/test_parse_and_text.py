@@ -17,6 +17,7 @@ from tests.conftest import feed_rows, write_tables
 
 T = "2024-01-01 00:00:01"
 
+# Post lines made up for the test, most of them deliberately malformed.
 PARSE_CASES = [
     (f"{T}\tann\thi\t21\tf", None),
     (f"{T}\tann\t\t21\tf", None),
@@ -56,6 +57,7 @@ def test_parse_fail_mode(spark):
 
 
 def test_records_split_into_posts_and_quarantine(spark):
+    # Made up for the test: a tombstone and a payload with a deliberately invalid UTF-8 byte.
     lines = [line for line, _ in PARSE_CASES] + [None, b"2024-01-01 00:00:09\tb\\xe9\tcaf\xe9\t30\to"]
     folder = write_tables(spark, {"feed_records": feed_rows(lines)})
     posts = {r.msg_offset for r in topic.parse_feed_posts(spark, folder).collect()}
@@ -141,6 +143,7 @@ def test_age_bands(spark):
     assert got == ["10s", "10s", "20s", "20s", "50s", "60s", "60s", None, None, "10s"]
 
 
+# Archive export lines made up for the test.
 ARCHIVE_CASES = [
     ('"a","b","c","d","ann","  Work,   today "', ("ann", "Work, today")),
     ('"a","b","c","d","bob","say ""hi"" now"', ("bob", "say hi now")),

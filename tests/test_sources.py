@@ -26,6 +26,7 @@ def _write(path, lines):
 def test_count_files_from_hyphenated_roots(spark):
     base = tempfile.mkdtemp(prefix="postpulse-counts-")
     root = os.path.join(base, "trend-store", "shard-07")
+    # Count files made up for the test, with deliberately broken lines.
     _write(f"{root}/wordCountSplit/-{W}/part-00000", ["work 21 f 2", "big 30 m 5000000000", "bad  21 f 1", "short 21 f", "huge 21 f 99999999999999999999"])
     _write(f"{root}/tagCountSplit/-{W}/part-00000", ["#f1 22 m 1"])
     _write(f"{root}/bigramSplit/-{W}/part-00000", ["work today 3", "a b c d"])
