@@ -105,14 +105,13 @@ def phrase_completion_chain(spark: SparkSession, tables_dir: str, board: str = "
         F.col("word1").alias("word"), F.col("rank").alias("f_rank"), "word2"
     )
     seeds = t.watch_terms(board).select(F.col("term").alias("seed"))
-    if seeds.count() > BROADCAST_ROW_LIMIT:
-        raise ValueError("watch board too large for chain following")
+    small = seeds.count() <= BROADCAST_ROW_LIMIT
     chains = seeds.select("seed", F.lit(0).alias("step"), F.col("seed").alias("word"), F.array("seed").alias("seen")).checkpoint()
     out = chains.select("seed", "step", "word")
     frontier = chains
     for step in range(1, steps + 1):
         nxt = (
-            F.broadcast(frontier).join(followers, "word")
+            (F.broadcast(frontier) if small else frontier).join(followers, "word")
             .where(~F.array_contains(F.col("seen"), F.col("word2")))
             .groupBy("seed", "seen")
             .agg(F.min_by("word2", "f_rank").alias("word"))
