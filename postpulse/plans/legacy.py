@@ -145,5 +145,5 @@ def import_legacy_counts(spark: SparkSession, tables_dir: str, out_root: str | N
     merged = count_rows(lines).groupBy(*HISTORY_COLUMNS[:-1]).agg(F.sum("count").alias("count"))
     root = out_root or fresh_folder(spark, "legacy-import")
     write_history(merged, f"{root}/history")
-    dropped_count_lines(lines).write.mode("overwrite").parquet(f"{root}/dropped")
+    dropped_count_lines(lines).write.mode("errorifexists").parquet(f"{root}/dropped")
     return read_history(spark, f"{root}/history")

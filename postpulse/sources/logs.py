@@ -41,5 +41,6 @@ def post_log_lines(posts: DataFrame) -> DataFrame:
 
 
 def write_post_log(lines: DataFrame, path: str, line_col: str = "line") -> None:
-    """Write post lines as UTF-8 text files under ``path``."""
-    lines.select(line_col).write.mode("overwrite").text(path)
+    """Write post lines as UTF-8 text files into the new folder ``path`` (an existing one is an
+    error, never replaced)."""
+    lines.select(line_col).write.mode("errorifexists").text(path)
