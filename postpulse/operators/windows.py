@@ -1,8 +1,9 @@
 """Sliding-window counts and selections of the newest windows.
 
-Counting uses ``F.window``, so batch and streaming share the plan: every occurrence is expanded
-into the windows holding it and counted with a partial (map-side) aggregate before the shuffle,
-which also absorbs hot keys such as a heavily used tag.
+Every occurrence is expanded into the windows holding it and counted with a partial (map-side)
+aggregate before the shuffle, which also absorbs hot keys such as a heavily used tag.  Streams
+group by ``F.window`` (the watermark needs it); batches group by the integer index of the window
+end, which gives the same windows with cheaper keys.
 
 Sums over the newest N windows do not need the expansion at all: ``latest_windows_weight`` gives
 each occurrence the number of selected windows holding it, and summing weights equals summing the
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.time import latest_windows_span, latest_windows_weight, pane_index, ts_literal
+from postpulse.functions.time import hms_label, latest_windows_span, latest_windows_weight, pane_end, pane_index, ts_literal
 
 WINDOW_SIZE_S = 60
 WINDOW_SLIDE_S = 5
@@ -123,8 +124,6 @@ def latest_window_counts(
 def tumbling_counts(occurrences: DataFrame, keys: list[str], seconds: int = 60, ts_col: str = "ts",
                     end_col: str = "minute_end", count_col: str = "count") -> DataFrame:
     """Occurrences per non-overlapping window ``[m, m + seconds)``, labelled by its end."""
-    from postpulse.functions.time import pane_end
-
     return occurrences.groupBy(pane_end(F.col(ts_col), seconds).alias(end_col), *keys).agg(
         F.count(F.lit(1)).alias(count_col)
     )
@@ -133,8 +132,6 @@ def tumbling_counts(occurrences: DataFrame, keys: list[str], seconds: int = 60,
 def with_window_label(counts: DataFrame, end_col: str = "window_end") -> DataFrame:
     """Add ``window_label``: the window end as ``HH:mm:ss`` UTC, for display only (it repeats
     every day, so order and group by the end itself)."""
-    from postpulse.functions.time import hms_label
-
     return counts.withColumn("window_label", hms_label(F.col(end_col)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import age_band
-from postpulse.functions.time import epoch_seconds, ts_literal
+from postpulse.functions.time import epoch_seconds, pane_end, ts_literal
 from postpulse.operators.graph import connected_components
 from postpulse.operators.ranking import top_k
 from postpulse.operators.windows import WINDOW_SIZE_S, WINDOW_SLIDE_S, interval, tumbling_counts, window_counts
@@ -207,8 +207,6 @@ def approx_top_words_per_window(spark: SparkSession, tables_dir: str, n: int = 1
 def approx_distinct_posters_per_tag(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct posters of each hashtag per whole minute (HyperLogLog++ sketches)."""
     tags = TopicInputs(spark, tables_dir).tags(keep=["ts", "user_name"])
-    from postpulse.functions.time import pane_end
-
     return tags.groupBy(pane_end(F.col("ts"), 60).alias("minute_end"), "tag").agg(
         F.approx_count_distinct("user_name", rsd).alias("users")
     )
@@ -240,8 +238,6 @@ def watch_series_backfill(spark: SparkSession, tables_dir: str, board: str = "li
 def poster_activity_rate(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` most active user names of every whole minute, with their share of that minute's
     posts, to spot accounts (relays, bots) that dominate the feed.  Re-sent copies count."""
-    from postpulse.functions.time import pane_end
-
     posts = TopicInputs(spark, tables_dir).posts.select(pane_end(F.col("ts"), 60).alias("minute_end"), "user_name")
     per_user = posts.groupBy("minute_end", "user_name").agg(F.count(F.lit(1)).alias("posts"))
     totals = per_user.groupBy("minute_end").agg(F.sum("posts").alias("all_posts"))
@@ -255,8 +251,6 @@ def poster_activity_rate(spark: SparkSession, tables_dir: str, n: int = 5) -> Da
 def tag_share_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hashtag's uses per whole hour and age band, and its share of all tag uses of that
     hour and band: which audiences carry a tag."""
-    from postpulse.functions.time import pane_end
-
     tags = TopicInputs(spark, tables_dir).tags(keep=["ts", "age"]).withColumn("age_band", age_band(F.col("age")))
     uses = tags.groupBy(pane_end(F.col("ts"), 3600).alias("hour_end"), "age_band", "tag").agg(F.count(F.lit(1)).alias("uses"))
     # Totals per hour and band are a small table; joining them avoids a window over all tags of a band.
