@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import age_band, gender_label
 from postpulse.functions.time import hms_label
-from postpulse.operators.ranking import global_top_k, top_k
+from postpulse.plans.reports import age_distribution, followers, top_by_gender, trend
 from postpulse.session import fresh_folder
 from postpulse.sources.counts import HISTORY_COLUMNS, count_rows, dropped_count_lines, parse_count_lines
 from postpulse.sources.history import read_history, write_history
@@ -79,35 +78,21 @@ def _recent(spark: SparkSession, tables_dir: str, kind: str, n_windows: int) ->
     return rows.where(F.col("kind") == kind)
 
 
-def _top_by_gender(rows: DataFrame, name: str, n: int) -> DataFrame:
-    known = rows.where(F.col("gender").isin("f", "m", "o"))
-    sums = known.groupBy("gender", F.col("term1").alias(name)).agg(F.sum("count").alias("frequency"))
-    best = top_k(sums, ["gender"], [F.desc("frequency"), F.asc(name)], n, rank_col=None)
-    return best.select(gender_label(F.col("gender")).alias("gender"), name, "frequency")
-
-
 def legacy_top_words_by_gender(spark: SparkSession, tables_dir: str, n_windows: int = DEFAULT_WINDOWS, n: int = 10) -> DataFrame:
     """Top ``n`` words per known gender over the newest stored windows, all roots together."""
-    return _top_by_gender(_recent(spark, tables_dir, "word", n_windows), "word", n)
+    return top_by_gender(_recent(spark, tables_dir, "word", n_windows), "word", n)
 
 
 def legacy_top_tags_by_gender(spark: SparkSession, tables_dir: str, n_windows: int = DEFAULT_WINDOWS, n: int = 10) -> DataFrame:
     """Top ``n`` hashtags per known gender over the newest stored windows."""
-    return _top_by_gender(_recent(spark, tables_dir, "tag", n_windows), "tag", n)
-
-
-def _trend(rows: DataFrame, name: str, terms: tuple[str, ...]) -> DataFrame:
-    chosen = rows.where(F.col("term1").isin(list(terms)))
-    return chosen.groupBy("window_end", F.col("term1").alias(name)).agg(F.sum("count").alias("frequency")).where(
-        F.col("frequency") > 0
-    )
+    return top_by_gender(_recent(spark, tables_dir, "tag", n_windows), "tag", n)
 
 
 def legacy_word_trend(spark: SparkSession, tables_dir: str, words: tuple[str, ...] = ("rain", "train", "coffee"),
                       n_windows: int = DEFAULT_WINDOWS) -> DataFrame:
     """Per-window totals of chosen words over the newest stored windows, ordered by true time."""
-    trend = _trend(_recent(spark, tables_dir, "word", n_windows), "word", words)
-    return trend.select("window_end", hms_label(F.col("window_end")).alias("window_label"), "word", "frequency").orderBy(
+    per_window = trend(_recent(spark, tables_dir, "word", n_windows), "word", words)
+    return per_window.select("window_end", hms_label(F.col("window_end")).alias("window_label"), "word", "frequency").orderBy(
         "window_end", "word"
     )
 
@@ -115,24 +100,19 @@ def legacy_word_trend(spark: SparkSession, tables_dir: str, words: tuple[str, ..
 def legacy_tag_trend(spark: SparkSession, tables_dir: str, tags: tuple[str, ...] = ("#brightfest", "#launchday", "#tidewatch"),
                      n_windows: int = DEFAULT_WINDOWS) -> DataFrame:
     """Per-window totals of chosen hashtags over the newest stored windows."""
-    return _trend(_recent(spark, tables_dir, "tag", n_windows), "tag", tags).orderBy("window_end", "tag")
+    return trend(_recent(spark, tables_dir, "tag", n_windows), "tag", tags).orderBy("window_end", "tag")
 
 
 def legacy_word_age_distribution(spark: SparkSession, tables_dir: str, word: str = "rain",
                                  n_windows: int = DEFAULT_WINDOWS) -> DataFrame:
     """Total use of one word per age band over the newest stored windows."""
-    rows = _recent(spark, tables_dir, "word", n_windows).where(F.col("term1") == word)
-    return rows.groupBy(age_band(F.col("age")).alias("age_band")).agg(F.sum("count").alias("frequency")).where(
-        F.col("frequency") > 0
-    ).select("age_band", F.lit(word).alias("word"), "frequency")
+    return age_distribution(_recent(spark, tables_dir, "word", n_windows), word)
 
 
 def legacy_next_words(spark: SparkSession, tables_dir: str, word: str = "morning", n_windows: int = DEFAULT_WINDOWS,
                       n: int = 10) -> DataFrame:
     """The ``n`` words that most often follow ``word`` in the newest stored bigram windows."""
-    rows = _recent(spark, tables_dir, "bigram", n_windows).where(F.col("term1") == word)
-    sums = rows.groupBy(F.col("term2").alias("word2")).agg(F.sum("count").alias("frequency"))
-    return global_top_k(sums, [F.desc("frequency"), F.asc("word2")], n).select("rank", "word2", "frequency")
+    return followers(_recent(spark, tables_dir, "bigram", n_windows), word, n)
 
 
 def import_legacy_counts(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

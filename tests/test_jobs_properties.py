@@ -304,3 +304,27 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_reports_from_history_equal_reports_from_posts(spark, small_dir):
+    from postpulse.plans import dashboard, reports
+
+    root = tempfile.mkdtemp(prefix="postpulse-reports-")
+    history.trend_history_backfill(spark, small_dir, out_root=root)
+    path = f"{root}/history"
+    as_of = "2026-05-04 19:00:00"
+
+    def same(a, b):
+        assert sorted(tuple(r) for r in a.collect()) == sorted(tuple(r) for r in b.collect())
+
+    same(reports.history_top_words_by_gender(spark, path, as_of), dashboard.top_words_by_gender(spark, small_dir, as_of=as_of))
+    same(reports.history_top_tags_by_gender(spark, path, as_of), dashboard.top_tags_by_gender(spark, small_dir, as_of=as_of))
+    words = ("rain", "train", "coffee")
+    same(reports.history_word_trend(spark, path, words, as_of), dashboard.word_trend(spark, small_dir, words, as_of=as_of))
+    tags = ("#brightfest", "#launchday", "#tidewatch")
+    same(reports.history_tag_trend(spark, path, tags, as_of), dashboard.tag_trend(spark, small_dir, tags, as_of=as_of))
+    same(reports.history_word_age_distribution(spark, path, "coffee", as_of),
+         dashboard.word_age_distribution(spark, small_dir, "coffee", as_of=as_of))
+    same(reports.history_next_words(spark, path, "coffee", as_of), dashboard.next_words(spark, small_dir, "coffee", as_of=as_of))
+    plan = reports.recent_history(spark, path, "word", as_of, 12)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "window_hour" in plan
