@@ -78,29 +78,35 @@ def recent_history(spark: SparkSession, history_path: str, kind: str, as_of: str
 
 def history_top_words_by_gender(spark: SparkSession, history_path: str, as_of: str, n_windows: int = 12,
                                 n: int = 10) -> DataFrame:
+    """Top words per known gender over the newest windows of the written history."""
     return top_by_gender(recent_history(spark, history_path, "word", as_of, n_windows), "word", n)
 
 
 def history_top_tags_by_gender(spark: SparkSession, history_path: str, as_of: str, n_windows: int = 12,
                                n: int = 10) -> DataFrame:
+    """Top hashtags per known gender over the newest windows of the written history."""
     return top_by_gender(recent_history(spark, history_path, "tag", as_of, n_windows), "tag", n)
 
 
 def history_word_trend(spark: SparkSession, history_path: str, words: tuple[str, ...], as_of: str,
                        n_windows: int = 12) -> DataFrame:
+    """Per-window totals of chosen words from the written history."""
     return trend(recent_history(spark, history_path, "word", as_of, n_windows), "word", words)
 
 
 def history_tag_trend(spark: SparkSession, history_path: str, tags: tuple[str, ...], as_of: str,
                       n_windows: int = 12) -> DataFrame:
+    """Per-window totals of chosen hashtags from the written history."""
     return trend(recent_history(spark, history_path, "tag", as_of, n_windows), "tag", tags)
 
 
 def history_word_age_distribution(spark: SparkSession, history_path: str, word: str, as_of: str,
                                   n_windows: int = 12) -> DataFrame:
+    """Use of one word per age band over the newest windows of the written history."""
     return age_distribution(recent_history(spark, history_path, "word", as_of, n_windows), word)
 
 
 def history_next_words(spark: SparkSession, history_path: str, word: str, as_of: str, n_windows: int = 12,
                        n: int = 10) -> DataFrame:
+    """Most frequent followers of a word over the newest windows of the written history."""
     return followers(recent_history(spark, history_path, "bigram", as_of, n_windows), word, n)
