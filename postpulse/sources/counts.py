@@ -81,3 +81,34 @@ def read_count_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Count file lines of stored text roots as ``file_path, line`` rows."""
     globs = [f"{r.rstrip('/')}/*/*/part-00000" for r in roots]
     return spark.read.text(globs).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
+def place_partition_files(spark: SparkSession, staging: str, out: str, column: str) -> int:
+    """Move each file written under ``<staging>/<column>=<relative path>/`` to ``<out>/<relative
+    path>``, then remove the staging folder, which the caller created in the same run.
+
+    Each partition must hold exactly one file (one task wrote it).  These are file-system renames:
+    metadata operations, one per file and independent of each other, issued from a small thread
+    pool; no data passes through the driver.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    path_of = jvm.org.apache.hadoop.fs.Path
+    staged = path_of(staging)
+    fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    sources = [s.getPath().toString() for s in (fs.globStatus(path_of(f"{staging.rstrip('/')}/{column}=*/part-*")) or [])]
+
+    def move(src: str) -> None:
+        # Partition values are written with %XX escapes for '/', '=' and the like.
+        relative = unquote(src.rsplit("/", 2)[1].split("=", 1)[1])
+        target = path_of(f"{out.rstrip('/')}/{relative}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(path_of(src), target):
+            raise OSError(f"could not move {src} to {target}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(move, sources))
+    fs.delete(staged, True)
+    return len(sources)

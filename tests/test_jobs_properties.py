@@ -328,3 +328,20 @@ def test_reports_from_history_equal_reports_from_posts(spark, small_dir):
     same(reports.history_next_words(spark, path, "coffee", as_of), dashboard.next_words(spark, small_dir, "coffee", as_of=as_of))
     plan = reports.recent_history(spark, path, "word", as_of, 12)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "window_hour" in plan
+
+
+def test_count_text_export_round_trip(spark, small_dir):
+    from postpulse.sources.counts import count_rows, read_count_files
+
+    out = os.path.join(tempfile.mkdtemp(prefix="postpulse-export-"), "store")
+    lines = history.count_text_export(spark, small_dir, out_root=out)
+    files = glob.glob(os.path.join(out, "*Split", "-*", "part-00000"))
+    assert len(files) == lines.select("file_path").distinct().count()
+    assert not os.path.exists(os.path.join(out, "_staging"))
+    first = sorted(files)[0]
+    want = [r.line for r in lines.where(F.col("file_path") == os.path.relpath(first, out)).orderBy("line_no").collect()]
+    with open(first, encoding="utf-8") as f:
+        assert f.read().splitlines() == want
+    back = sorted(tuple(r) for r in count_rows(read_count_files(spark, [out])).drop("file_path").collect())
+    t = TopicInputs(spark, small_dir)
+    assert back == sorted(tuple(r) for r in history.trend_history(t.posts, t.stop).collect())
