@@ -89,7 +89,7 @@ def place_partition_files(spark: SparkSession, staging: str, out: str, column: s
 
     Each partition must hold exactly one file (one task wrote it).  These are file-system renames:
     metadata operations, one per file and independent of each other, issued from a small thread
-    pool; no data passes through the driver.
+    pool; no data passes through the Spark driver.
     """
     from concurrent.futures import ThreadPoolExecutor
     from urllib.parse import unquote
