@@ -16,7 +16,8 @@ from postpulse.operators.windows import WINDOW_SIZE_S, WINDOW_SLIDE_S, window_co
 from postpulse.plans.inputs import TopicInputs
 from postpulse.sources.feed import RECORD_KEY, decode_payloads
 from postpulse.sources.stop import unmatchable_stop_entries as unmatchable_entries
-from postpulse.functions.text import clean_text
+from postpulse.functions.text import clean_text, utf8_text
+from postpulse.operators.ranking import top_k
 
 
 def parse_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,3 +149,19 @@ def late_post_report(spark: SparkSession, tables_dir: str, allowance_s: int = 10
         "arrival_minute", "posts", "late_posts",
         ((F.col("max_lag_us") - F.pmod("max_lag_us", F.lit(1_000_000))) / 1_000_000).cast("long").alias("max_lag_seconds"),
     )
+
+
+def key_skew_per_minute(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` message keys with the most records in every minute of broker time, with their
+    share of the minute's records: how uneven the key-based partitioning is and which keys need
+    salting.  Unkeyed records form their own NULL group; keys are shown as UTF-8 text."""
+    records = TopicInputs(spark, tables_dir).records.select(
+        minute_start(F.col("broker_ts")).alias("minute"), utf8_text(F.col("msg_key")).alias("msg_key")
+    )
+    per_key = records.groupBy("minute", "msg_key").agg(F.count(F.lit(1)).alias("records"))
+    totals = per_key.groupBy(F.col("minute").alias("t_minute")).agg(F.sum("records").alias("all_records"))
+    best = top_k(per_key, ["minute"], [F.desc("records"), F.asc_nulls_first("msg_key")], n)
+    return best.join(totals, F.col("minute") == F.col("t_minute")).select(
+        "minute", F.col("rank").cast("int").alias("rank"), "msg_key", "records",
+        (F.col("records") / F.col("all_records")).alias("share"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from postpulse.plans.posts_sql import CLEAN_TEXT, POSTS_CTES, TOPIC_CTES, TWELVE, window_end_of
+from postpulse.plans.posts_sql import CLEAN_TEXT, POSTS_CTES, TOPIC_CTES, TWELVE, UTF8_REPAIRED_PAYLOAD, window_end_of
 
 _KEY = "topic_name, msg_partition, msg_offset"
 
@@ -74,3 +74,13 @@ LATE_POST_REPORT_SQL = (
     "floor(max(epoch_us(p.broker_ts) - epoch_us(p.ts)) / 1000000)::BIGINT AS max_lag_seconds "
     "FROM posts p JOIN seen s USING (broker_ts) GROUP BY 1"
 )
+
+KEY_SKEW_PER_MINUTE_SQL = (
+    "WITH per_key AS (SELECT date_trunc('minute', timezone('UTC', broker_ts)) AS minute, "
+    "CASE WHEN msg_key IS NULL THEN NULL ELSE " + UTF8_REPAIRED_PAYLOAD.replace("payload", "msg_key") + " END AS msg_key, "
+    "count(*) AS records FROM feed_records GROUP BY 1, 2),\n"
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY minute ORDER BY records DESC, msg_key ASC NULLS FIRST) AS rank, "
+    "sum(records) OVER (PARTITION BY minute) AS all_records FROM per_key)\n"
+    "SELECT minute, rank::INTEGER AS rank, msg_key, records::BIGINT AS records, records / all_records AS share "
+    "FROM ranked WHERE rank <= 5"
+)
