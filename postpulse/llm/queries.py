@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import host_rules, packing, passages, quality, secret_scan, simhash, suffix_dedup, toxicity
+from postpulse.llm import (
+    decontamination, host_rules, line_dedup, packing, passages, quality, secret_scan, simhash, suffix_dedup, toxicity,
+)
 from postpulse.llm.labelled import held_out
 from postpulse.session import work_root
 
@@ -83,3 +85,14 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bytes of each document stand in strings of 400 bytes that occur elsewhere, and what is left."""
     found = suffix_dedup.drop_repeated_strings(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, its place and the edits between the two."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document has, how many repeat an earlier line or nearly so, and a digest of the rest."""
+    found = line_dedup.drop_similar_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

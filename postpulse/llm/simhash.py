@@ -161,3 +161,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     ids = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(ids, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """The rows of ``docs`` without those that have a near duplicate with a smaller id.
+
+    Rows with one id are taken for copies of one document, and one of them stays.  Rows without an id stay.
+    """
+    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
+    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")

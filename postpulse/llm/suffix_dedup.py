@@ -40,10 +40,11 @@ RESULT = "doc_id long, n_bytes long, n_removed long, kept binary, spans array<st
 
 def eight_bytes(text: np.ndarray, beyond: int) -> np.ndarray:
     """The eight bytes from each place, as a number that sorts as they do; ``beyond`` zeros follow the text."""
-    padded = np.r_[text, np.zeros(beyond + 8, np.uint8)].astype(np.uint64)
-    numbers = padded[:-8]
+    padded = np.r_[text, np.zeros(beyond + 8, np.uint8)]
+    numbers = padded[:-8].astype(np.uint64)
     for step in range(1, 8):
-        numbers = numbers << np.uint64(8) | padded[step : step - 8]
+        numbers <<= np.uint64(8)
+        numbers |= padded[step : step - 8]
     return numbers
 
 
@@ -303,6 +304,6 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, block_bytes: int =
 
     by_block = blocks.groupBy("block")
     first = answer(by_block.applyInArrow(ask_passages, MESSAGE), _compare_passages)
-    second = answer(by_block.cogroup(first.groupBy("block")).applyInArrow(ask_strings, MESSAGE), _in_other_block)
+    second = answer(by_block.cogroup(first.groupBy("block")).applyInArrow(ask_strings, MESSAGE), _repeated)
     both = first.selectExpr("*", "false AS second").union(second.selectExpr("*", "true AS second"))
     return by_block.cogroup(both.groupBy("block")).applyInArrow(cut, RESULT)
