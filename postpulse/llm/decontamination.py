@@ -182,12 +182,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, l
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item in the sense of ``find_leaks``."""
     for index in item_indexes(benchmark, similarity, least_words):
+        docs = docs.where(~_holds_item(index)(F.col("text")))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def leaks(texts: pd.Series, index: ItemIndex = index) -> pd.Series:
-            found = np.zeros(len(texts), bool)
-            found[[at for at, *_ in index.search_all([t or "" for t in texts])]] = True
-            return pd.Series(found)
 
-        docs = docs.where(~leaks("text"))
-    return docs
+def _holds_item(index: ItemIndex):
+    @F.pandas_udf("boolean")
+    def holds(texts: pd.Series) -> pd.Series:
+        found = np.zeros(len(texts), bool)
+        found[[at for at, *_ in index.search_all([t or "" for t in texts])]] = True
+        return pd.Series(found)
+
+    return holds
