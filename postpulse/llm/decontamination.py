@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.hashing import distinct, mix, word_hashes
 
 #: Places sampled for one key, keys drawn for each window, and benchmark items that one search looks for.
-SAMPLED, KEYS, ITEMS_AT_ONCE = 4, 10, 20_000
+SAMPLED, KEYS, ITEMS_AT_ONCE = 5, 32, 20_000
 #: Text searched together, in bytes.
 _BATCH = 1 << 20
 _FILTER_BITS = 22
@@ -139,7 +139,11 @@ class ItemIndex:
             if low <= start and start + len(item) <= high and np.array_equal(words[start : start + len(item)], item):
                 edits, end = 0, start + len(item) - low
             else:
-                edits, end = fewest_edits(item.tolist(), words[low:high].tolist())
+                around = words[low:high].tolist()
+                # Every word of the item that is missing there costs an edit.
+                if sum(w not in around for w in item.tolist()) > slack:
+                    continue
+                edits, end = fewest_edits(item.tolist(), around)
             if edits <= slack:
                 place = (edits, max(low, low + end - len(item)) - int(bounds[text]))
                 best[text, number] = min(best.get((text, number), place), place)
