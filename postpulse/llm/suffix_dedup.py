@@ -133,8 +133,9 @@ def equal_neighbours(words: np.ndarray, ordered: np.ndarray, length: int) -> np.
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` consecutive values."""
     n = len(values)
-    rows = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    rows = np.empty(-(-n // width) * width, np.uint64)
     rows[:n] = values
+    rows[n:] = np.iinfo(np.uint64).max
     rows = rows.reshape(-1, width)
     ahead = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     behind = np.minimum.accumulate(rows, axis=1).ravel()
@@ -150,9 +151,9 @@ def _passages(data: bytes, length: int) -> list[tuple[np.ndarray, ...]]:
         hashes = window_hashes(codes, ANCHOR)
         # The place in the low bits makes the first of equal hashes the smallest.
         least = sliding_minimum((hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64), length - ANCHOR + 1)
-        places = (least & place_bits).astype(np.int64)
+        places = (least & place_bits).view(np.int64)
         cuts = np.flatnonzero(places[1:] != places[:-1]) + 1
-        starts, ends = np.r_[0, cuts], np.r_[cuts, len(places)]
+        starts, ends = np.concatenate([[0], cuts]), np.concatenate([cuts, [len(places)]])
         parts.append((hashes[places[starts]], run_hashes(prefix_sums(codes), starts, ends + length - 1), starts + low, ends + low))
     return parts
 
