@@ -41,7 +41,7 @@ def shingles(line: str) -> np.ndarray:
 
 
 def _codes(text: str) -> np.ndarray:
-    return mix(np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1))
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
 
 
 def jaccard(a: str, b: str) -> float:
@@ -63,10 +63,10 @@ def _signatures(lines: list[str]) -> np.ndarray:
     whole = np.arange(len(hashes)) + SHINGLE <= (firsts + lengths)[line]
     line, hashes = line[whole], hashes[whole]
     minima = np.full(len(lines) * _BINS, _EMPTY, np.uint64)
-    np.minimum.at(minima, line * _BINS + ((hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).astype(np.int64), mix(hashes))
+    np.minimum.at(minima, line * _BINS + ((hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).view(np.int64), hashes)
     minima = minima.reshape(-1, _BINS)
     for short in np.flatnonzero(lengths < SHINGLE):
-        minima[short, 0] = mix(window_hashes(_codes(lines[short]), int(lengths[short])))[0]
+        minima[short, 0] = window_hashes(_codes(lines[short]), int(lengths[short]))[0]
     rows, bins = np.nonzero(minima == _EMPTY)
     if len(rows):
         filled = np.tile(minima != _EMPTY, 2)
