@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from postpulse.llm.hashing import distinct, mix, word_hashes
 
 #: Places sampled for one key, keys drawn for each window, and benchmark items that one search looks for.
-SAMPLED, KEYS, ITEMS_AT_ONCE = 5, 32, 20_000
+SAMPLED, KEYS, ITEMS_AT_ONCE = 5, 24, 20_000
 #: Text searched together, in bytes.
 _BATCH = 1 << 20
 _FILTER_BITS = 22
@@ -45,7 +45,7 @@ class Embedding:
     """Keys of windows of ``size`` words: samples of their random walks, which take two steps for each word."""
 
     def __init__(self, size: int) -> None:
-        self.size, self.stride = size, max(1, size // 2)
+        self.size, self.stride = size, max(1, size // 4)
         rng = np.random.default_rng(size)
         self.samples = [np.sort(rng.choice(2 * size, min(SAMPLED, 2 * size), replace=False)) for _ in range(KEYS)]
         self.wanted = defaultdict(list)
@@ -79,8 +79,8 @@ class ItemIndex:
         self.similarity = similarity
         by_size = defaultdict(list)
         for number, (_, words) in enumerate(self.items):
-            # A window has between a third and two thirds of an item's words.  As windows begin every half window
-            # in a document, one at least lies within any copy of the item.
+            # A window has between a third and two thirds of an item's words.  As windows begin every quarter
+            # window in a document, two at least lie within any copy of the item.
             by_size[1 << (2 * len(words) // 3).bit_length() - 1].append(number)
         self.sizes = []
         for size, numbers in sorted(by_size.items()):

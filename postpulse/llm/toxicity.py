@@ -80,7 +80,7 @@ def _choose_features(sample: DataFrame, most_features: int, least_docs: int) ->
 
 def train(
     docs: DataFrame, labels: DataFrame, most_rows: int = 12_000, most_features: int = 4_000, least_docs: int = 8,
-    fairness: float = 1.0, ridge: float = 1e-4, steps: int = 300,
+    fairness: float = 1.0, ridge: float = 3e-3, steps: int = 300,
 ) -> ToxicityModel:
     """Learn from ``labels.toxic`` of documents that are not held out.
 
@@ -107,11 +107,13 @@ def train(
     (rows, columns), (rows2, columns2) = matrix(table["plain"]), matrix(table["swapped"])
     pairs = (table["swapped"].map(len) > 0).to_numpy()
     n, size = len(label), len(vocabulary)
-    weights, bias = np.zeros(size), np.array([np.log((label.sum() + 1) / (n - label.sum() + 1))])
+    # Both classes weigh the same in total, as toxic texts are rare.
+    share = np.where(label > 0, 0.5 / label.sum(), 0.5 / max(1, n - label.sum()))
+    weights, bias = np.zeros(size), np.zeros(1)
     adam = Adam([weights, bias], 0.05)
     for _ in range(steps):
         sums = np.bincount(rows, weights[columns], n)
-        error = (sigmoid(sums + bias) - label) / n
+        error = (sigmoid(sums + bias) - label) * share
         change = np.where(pairs, sums - np.bincount(rows2, weights[columns2], n), 0) * 2 * fairness / max(1, pairs.sum())
         slope = np.bincount(columns, (error + change)[rows], size) - np.bincount(columns2, change[rows2], size)
         adam.step([slope + ridge * weights, np.array([error.sum()])])
