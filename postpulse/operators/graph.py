@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postpulse.session import work_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component`` where component is the smallest node of its component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst`` (either direction is enough).
@@ -24,7 +24,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.min("component").alias("offer")
         )
@@ -35,6 +36,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         updated = updated.checkpoint()
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("node", "component")
-        if not changed:
-            break
     return labels

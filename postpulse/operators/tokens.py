@@ -20,7 +20,8 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def explode_tokens(posts: DataFrame, keep: list[str]) -> DataFrame:
     """One row per token occurrence with its 1-based position ``pos`` and the ``keep`` columns."""
-    return posts.select(*keep, F.posexplode("tokens").alias("pos0", "term")).select(
+    # An inner explode would drop posts without tokens before a stream's watermark sees their time.
+    return posts.select(*keep, F.posexplode_outer("tokens").alias("pos0", "term")).where("term IS NOT NULL").select(
         *keep, (F.col("pos0") + 1).alias("pos"), "term"
     )
 

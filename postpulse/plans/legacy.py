@@ -24,8 +24,11 @@ VIEW_NAMES = {"word": "wordCount", "tag": "tagCount", "bigram": "bigram"}
 
 
 def newest_window_end(rows: DataFrame):
-    """The greatest window end of any window file (one scalar, computed by a Spark job)."""
-    return rows.agg(F.max("window_end")).first()[0]
+    """The greatest window end of any window file, in microseconds since 1970.
+
+    A number stays the same moment in every time zone, also in the hour that autumn repeats.
+    """
+    return rows.agg(F.unix_micros(F.max("window_end"))).first()[0]
 
 
 def newest_windows(rows: DataFrame, n_windows: int, as_of=None, slide_s: int = SLIDE_S) -> DataFrame:
@@ -38,8 +41,9 @@ def newest_windows(rows: DataFrame, n_windows: int, as_of=None, slide_s: int = S
         as_of = newest_window_end(rows)
     if as_of is None:
         return rows.where(F.lit(False))
-    lo = F.lit(as_of) - F.expr(f"INTERVAL {n_windows * slide_s} SECONDS")
-    return rows.where((F.col("window_end") > lo) & (F.col("window_end") <= F.lit(as_of)))
+    newest = F.timestamp_micros(F.lit(as_of)) if isinstance(as_of, int) else F.lit(as_of)
+    lo = newest - F.expr(f"INTERVAL {n_windows * slide_s} SECONDS")
+    return rows.where((F.col("window_end") > lo) & (F.col("window_end") <= newest))
 
 
 def dashboard_history_load(spark: SparkSession, tables_dir: str, n_windows: int = DEFAULT_WINDOWS,

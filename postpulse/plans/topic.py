@@ -156,12 +156,12 @@ def key_skew_per_minute(spark: SparkSession, tables_dir: str, n: int = 5) -> Dat
     share of the minute's records: how uneven the key-based partitioning is and which keys need
     salting.  Unkeyed records form their own NULL group; keys are shown as UTF-8 text."""
     records = TopicInputs(spark, tables_dir).records.select(
-        minute_start(F.col("broker_ts")).alias("minute"), utf8_text(F.col("msg_key")).alias("msg_key")
+        minute_start(F.col("broker_ts")).alias("minute"), "msg_key"
     )
     per_key = records.groupBy("minute", "msg_key").agg(F.count(F.lit(1)).alias("records"))
     totals = per_key.groupBy(F.col("minute").alias("t_minute")).agg(F.sum("records").alias("all_records"))
     best = top_k(per_key, ["minute"], [F.desc("records"), F.asc_nulls_first("msg_key")], n)
     return best.join(totals, F.col("minute") == F.col("t_minute")).select(
-        "minute", F.col("rank").cast("int").alias("rank"), "msg_key", "records",
+        "minute", F.col("rank").cast("int").alias("rank"), utf8_text(F.col("msg_key")).alias("msg_key"), "records",
         (F.col("records") / F.col("all_records")).alias("share"),
     )

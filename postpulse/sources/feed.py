@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import is_utf8, latin1_text, utf8_text
 from postpulse.operators.parse import POST_COLUMNS, with_post_fields
-from postpulse.sources.tables import FEED_RECORD_SCHEMA
+from postpulse.sources.tables import LONGEST_FILE_AGE, FEED_RECORD_SCHEMA
 
 RECORD_KEY = ["topic_name", "msg_partition", "msg_offset"]
 
@@ -55,11 +55,13 @@ def read_topic_stream(
     group_id: str,
     starting: str = "latest",
     max_offsets_per_trigger: int | None = None,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """Subscribe to comma-separated topics and return records shaped like ``feed_records``.
 
     Needs the Kafka connector on the classpath.  ``group_id`` prefixes the consumer group; the
     streaming checkpoint, not the group, holds the offsets a restart resumes from.
+    If the broker has dropped records that the job has not read, the job fails unless told to skip them.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -67,7 +69,7 @@ def read_topic_stream(
         .option("subscribe", topics)
         .option("startingOffsets", starting)
         .option("groupIdPrefix", group_id)
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(fail_on_data_loss).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -89,7 +91,7 @@ def kafka_records(kafka: DataFrame) -> DataFrame:
 
 def read_record_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Records landed as Parquet files in ``folder`` (for example by a topic archiver), as a stream."""
-    reader = spark.readStream.schema(FEED_RECORD_SCHEMA)
+    reader = spark.readStream.schema(FEED_RECORD_SCHEMA).option("maxFileAge", LONGEST_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import utc_wall_clock
+from postpulse.sources.tables import LONGEST_FILE_AGE
 
 # Characters that would break a five-field line: tabs and line breaks inside a field.
 FIELD_BREAKS = r"[\t\n\r]+"
@@ -20,9 +21,10 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     """New log files under ``path`` as a stream of ``file_path, line`` rows.
 
     A file source sees whole new files, not appends, so logs must be rolled into new files.
-    Files are taken oldest first by modification time.
+    Files are taken oldest first by modification time.  Files of a host that was offline for long
+    are read too, however much older than the newest file they are.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", LONGEST_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))

@@ -36,6 +36,10 @@ SCHEMAS = {
 }
 
 
+# File streams skip files older than this, counted back from the newest file.
+LONGEST_FILE_AGE = "36500d"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
