@@ -97,11 +97,14 @@ class ItemIndex:
             known[keys >> np.uint64(64 - _FILTER_BITS)] = True
             self.sizes.append((embedding, keys[order], sources[order], known))
 
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct rows ``item number, word at which it would begin`` of windows that share a key with an item."""
+    def candidates(self, words: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Distinct rows ``item number, word at which it would begin`` of windows that share a key with an item.
+
+        ``places`` counts each text's words from 0, so what is found does not depend on the texts around it.
+        """
         found = []
         for embedding, known_keys, sources, known in self.sizes:
-            starts = np.arange(0, max(0, len(words) - embedding.size), embedding.stride)
+            starts = np.flatnonzero(places[: max(0, len(words) - embedding.size)] % embedding.stride == 0)
             if not len(starts):
                 continue
             keys = embedding.keys(words, starts)
@@ -127,8 +130,9 @@ class ItemIndex:
         parts = [word_hashes(t.lower().encode()) for t in texts]
         bounds = np.cumsum([0, *map(len, parts)])
         words = np.concatenate([*parts, np.zeros(1, np.uint64)])
+        places = np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for number, start in self.candidates(words).tolist():
+        for number, start in self.candidates(words, places).tolist():
             item_id, item = self.items[number]
             slack = int((1 - self.similarity) * len(item) + 1e-9)
             middle = min(max(0, start + len(item) // 2), len(words) - 2)
