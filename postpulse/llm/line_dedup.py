@@ -4,13 +4,15 @@
    of enough similarity share with high probability.
 2. Blocks of documents compare the keys of their distinct lines.  Only lines that share a key with a different
    line go on, with their text, each from one block.
-3. In every band, a line is paired with the first line of its key, and the pair's exact Jaccard similarity is
-   measured.  A hot key thus gives as many pairs as it has lines, not their square.
+3. The lines of a key are compared with one of them, by exact Jaccard similarity.  Those unlike it are compared
+   again with four of their own, then with sixteen and so on, until each has met its like or all others.  A hot
+   key of similar lines thus gives as many pairs as it has lines, not their square.
 4. Similar pairs are joined to components, and of each component the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -86,10 +88,11 @@ def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             size += len(lines[high])
             high += 1
         part = lines[low:high]
-        bands = _signatures(part).reshape(len(part), BANDS, ROWS)
+        # A band takes every BANDS-th bin, as neighbouring bins may share a minimum.
+        bands = _signatures(part).reshape(len(part), ROWS, BANDS)
         mixed = np.full((len(part), BANDS), np.arange(BANDS, dtype=np.uint64))
         for row in range(ROWS):
-            mixed = mix(mixed * np.uint64(31) + bands[:, :, row])
+            mixed = mix(mixed * np.uint64(31) + bands[:, row])
         keys.append(mixed)
         names.append(pd.util.hash_array(np.array(part, object), categorize=False))
         low = high
@@ -160,16 +163,35 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = B
     # A line can come from several blocks, each with the keys for which it was the first.
     sent = sent.checkpoint()
     keyed = sent.select("line", F.explode("keys").alias("key")).distinct()
-    leaders = keyed.groupBy("key").agg(F.min_by("line", F.xxhash64("line", "key")).alias("leader"))
-    pairs = keyed.join(leaders, "key").where("line <> leader").select(F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")).distinct()
     texts = sent.groupBy("line").agg(F.first("text").alias("text"))
-
-    @F.pandas_udf("double")
-    def measure(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) for x, y in zip(a, b)], dtype="float64")
-
-    both = pairs.join(texts.selectExpr("line AS a", "text AS text_a"), "a").join(texts.selectExpr("line AS b", "text AS text_b"), "b")
-    return components(both.where(measure("text_a", "text_b") >= similarity).select("a", "b")).selectExpr("node AS line", "root")
+    return components(_similar_pairs(keyed, texts, similarity)).selectExpr("node AS line", "root")
+
+
+def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``a, b``: lines of one key that are similar, enough of them to connect what the key holds."""
+
+    @F.pandas_udf("boolean")
+    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([jaccard(x, y) >= similarity for x, y in zip(a, b)], dtype="bool")
+
+    found, leaders_each = [], 1
+    while True:
+        # The hash differs in every round, so lines that stay together meet other leaders.
+        drawn = F.xxhash64("line", "key", F.lit(leaders_each))
+        leaders = keyed.groupBy("key", F.pmod(drawn, F.lit(leaders_each)).alias("part")).agg(F.min_by("line", drawn).alias("leader"))
+        met = keyed.join(leaders.select("key", "leader"), "key").where("line <> leader").select(
+            "key", "line", F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")
+        ).checkpoint()
+        if met.isEmpty():
+            break
+        pairs = met.select("a", "b").distinct()
+        both = pairs.join(texts.selectExpr("line AS a", "text AS text_a"), "a").join(texts.selectExpr("line AS b", "text AS text_b"), "b")
+        linked = both.where(similar("text_a", "text_b")).select("a", "b").checkpoint()
+        found.append(linked)
+        done = met.join(linked, ["a", "b"], "left_semi").select("key", "line").union(leaders.select("key", F.col("leader").alias("line")))
+        keyed = keyed.join(done, ["key", "line"], "left_anti").checkpoint()
+        leaders_each *= 4
+    return reduce(DataFrame.union, found, keyed.selectExpr("line AS a", "line AS b").limit(0))
 
 
 def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
