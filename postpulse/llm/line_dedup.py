@@ -4,8 +4,8 @@
    of enough similarity share with high probability.
 2. Blocks of documents compare the keys of their distinct lines.  Only lines that share a key with a different
    line go on, with their text, each from one block.
-3. The lines of a key are compared with one of them, by exact Jaccard similarity.  Those unlike it are compared
-   again with four of their own, then with sixteen and so on, until each has met its like or all others.  A hot
+3. The lines of a key are compared with two of them, by exact Jaccard similarity.  Those unlike both are compared
+   again with sixteen of their own, then with more, until each has met its like or all others.  A hot
    key of similar lines thus gives as many pairs as it has lines, not their square.
 4. Similar pairs are joined to components, and of each component the first line in the corpus stays.
 """
@@ -46,10 +46,14 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
 
 
-def jaccard(a: str, b: str) -> float:
-    x, y = shingles(a), shingles(b)
-    both = len(np.intersect1d(x, y, assume_unique=True))
-    return both / (len(x) + len(y) - both)
+def jaccards(a: pd.Series, b: pd.Series) -> list[float]:
+    """The similarity of each pair of lines; a line that is in many pairs is hashed once."""
+    sets = {line: shingles(line) for line in {*a, *b}}
+    result = []
+    for x, y in zip(a.map(sets.get), b.map(sets.get)):
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        result.append(both / (len(x) + len(y) - both))
+    return result
 
 
 def _signatures(lines: list[str]) -> np.ndarray:
@@ -172,9 +176,9 @@ def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> Dat
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([jaccard(x, y) >= similarity for x, y in zip(a, b)], dtype="bool")
+        return pd.Series(jaccards(a, b), dtype="float64") >= similarity
 
-    found, leaders_each = [], 1
+    found, leaders_each = [], 2
     while True:
         # The hash differs in every round, so lines that stay together meet other leaders.
         drawn = F.xxhash64("line", "key", F.lit(leaders_each))
@@ -190,7 +194,7 @@ def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> Dat
         found.append(linked)
         done = met.join(linked, ["a", "b"], "left_semi").select("key", "line").union(leaders.select("key", F.col("leader").alias("line")))
         keyed = keyed.join(done, ["key", "line"], "left_anti").checkpoint()
-        leaders_each *= 4
+        leaders_each *= 8
     return reduce(DataFrame.union, found, keyed.selectExpr("line AS a", "line AS b").limit(0))
 
 
