@@ -1,9 +1,8 @@
 """Sliding-window counts and selections of the newest windows.
 
-Every occurrence is expanded into the windows holding it and counted with a partial (map-side)
-aggregate before the shuffle, which also absorbs hot keys such as a heavily used tag.  Streams
-group by ``F.window`` (the watermark needs it); batches group by the integer index of the window
-end, which gives the same windows with cheaper keys.
+Streams group by ``F.window`` (the watermark needs it).  Batches count each slide first, with a partial
+(map-side) aggregate that absorbs hot keys such as a heavily used tag, and expand only these counts into
+the windows holding the slide.
 
 Sums over the newest N windows do not need the expansion at all: ``latest_windows_weight`` gives
 each occurrence the number of selected windows holding it, and summing weights equals summing the
@@ -12,7 +11,7 @@ per-window counts.  Posts outside the selected span are filtered out before toke
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import hms_label, latest_windows_span, latest_windows_weight, pane_end, pane_index, ts_literal
@@ -41,9 +40,9 @@ def window_counts(
 ) -> DataFrame:
     """Occurrences per sliding window and key: ``window_end, *keys, count``.
 
-    A stream groups by ``F.window`` so that the watermark can close windows.  A batch groups by
-    the integer index of the window end instead, which hashes and compares faster than the
-    window struct; both give the same windows.
+    A stream groups by ``F.window`` so that the watermark can close windows.  A batch sums the
+    counts of the slides that make up a window, where the key's rows already lie; both give the
+    same windows.
     """
     if occurrences.isStreaming:
         w = F.window(ts_col, interval(size_s), interval(slide_s))
@@ -52,21 +51,27 @@ def window_counts(
             .agg(F.count(F.lit(1)).alias(count_col))
             .select(F.col("window.end").alias("window_end"), *keys, count_col)
         )
+    per_slide = occurrences.groupBy(pane_index(F.col(ts_col), slide_s).alias("slide"), *keys).agg(F.count(F.lit(1)).alias(count_col))
     return (
-        with_window_end_index(occurrences, ts_col, size_s, slide_s)
+        per_slide.repartition(*keys)
+        .select(F.explode(window_end_indexes(F.col("slide"), size_s, slide_s)).alias("end_index"), *keys, count_col)
         .groupBy("end_index", *keys)
-        .agg(F.count(F.lit(1)).alias(count_col))
+        .agg(F.sum(count_col).alias(count_col))
         .select(F.timestamp_seconds(F.col("end_index") * slide_s).alias("window_end"), *keys, count_col)
     )
 
 
+def window_end_indexes(slide: Column, size_s: int, slide_s: int) -> Column:
+    """The indexes ``window_end / slide`` of the windows that hold a slide."""
+    if size_s % slide_s:
+        raise ValueError("window size must be a whole number of slides")
+    return F.sequence(slide + 1, slide + size_s // slide_s)
+
+
 def with_window_end_index(df: DataFrame, ts_col: str = "ts", size_s: int = WINDOW_SIZE_S,
                           slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
     """One row per input row and window holding it, with ``end_index = window_end / slide``."""
-    if size_s % slide_s:
-        raise ValueError("window size must be a whole number of slides")
-    p = pane_index(F.col(ts_col), slide_s)
-    return df.withColumn("end_index", F.explode(F.sequence(p + 1, p + size_s // slide_s)))
+    return df.withColumn("end_index", F.explode(window_end_indexes(pane_index(F.col(ts_col), slide_s), size_s, slide_s)))
 
 
 def within_latest_span(df: DataFrame, as_of_s: int, n_windows: int, ts_col: str = "ts",

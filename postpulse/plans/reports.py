@@ -10,14 +10,16 @@ costs the same however long the history grows.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import age_band, gender_label
-from postpulse.functions.time import epoch_seconds, ts_literal
+from postpulse.functions.time import epoch_seconds, hms_label, ts_literal
 from postpulse.operators.ranking import global_top_k, top_k
-from postpulse.sources.counts import HISTORY_COLUMNS, HISTORY_SCHEMA
+from postpulse.sources.counts import HISTORY_COLUMNS
+from postpulse.sources.history import current_rows
 
 SLIDE_S = 5
 KNOWN_GENDERS = ["f", "m", "o"]
@@ -67,8 +69,7 @@ def recent_history(spark: SparkSession, history_path: str, kind: str, as_of: str
     as_of_s = epoch_seconds(as_of)
     last = (as_of_s // slide_s) * slide_s
     first = last - (n_windows - 1) * slide_s
-    rows = spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING").parquet(history_path)
-    return rows.where(
+    return current_rows(spark, history_path).where(
         (F.col("kind") == kind)
         & F.col("window_hour").isin(_hours(first, last))
         & (F.col("window_end") > ts_literal(as_of_s - n_windows * slide_s))
@@ -110,3 +111,47 @@ def history_next_words(spark: SparkSession, history_path: str, word: str, as_of:
                        n: int = 10) -> DataFrame:
     """Most frequent followers of a word over the newest windows of the written history."""
     return followers(recent_history(spark, history_path, "bigram", as_of, n_windows), word, n)
+
+
+VIEW_COLUMNS = {
+    "wordCount": ("word", {"term1": "word", "age": "age", "gender": "gender"}),
+    "tagCount": ("tag", {"term1": "tag", "age": "age", "gender": "gender"}),
+    "bigram": ("bigram", {"term1": "word1", "term2": "word2"}),
+}
+
+
+def register_recent_views(spark: SparkSession, history_path: str, as_of: str, n_windows: int = 12) -> None:
+    """One temporary view per kind over the newest windows, for a dashboard's own queries."""
+    for view, (kind, names) in VIEW_COLUMNS.items():
+        rows = recent_history(spark, history_path, kind, as_of, n_windows)
+        columns = [F.col(c).alias(name) for c, name in names.items()]
+        rows.select(hms_label(F.col("window_end")).alias("fileIndex"), "window_end", *columns, "count").createOrReplaceTempView(view)
+
+
+def refresh_dashboard(spark: SparkSession, history_path: str, as_of: str, n_windows: int = 12,
+                      words: tuple[str, ...] = ("rain", "train", "coffee"),
+                      tags: tuple[str, ...] = ("#brightfest", "#launchday", "#tidewatch"),
+                      word: str = "coffee") -> DataFrame:
+    """The rows of all six charts, ``chart, window_end, series, term, frequency``, and the three views.
+
+    ``word`` is that of the age chart and of the next words.  Charts and views read the newest windows of a written history, that of a batch run or of the live job.
+    """
+    register_recent_views(spark, history_path, as_of, n_windows)
+    at = (spark, history_path)
+    charts = {
+        "top_words_by_gender": (history_top_words_by_gender(*at, as_of, n_windows), None, "gender", "word"),
+        "word_trend": (history_word_trend(*at, words, as_of, n_windows), "window_end", None, "word"),
+        "word_age_distribution": (history_word_age_distribution(*at, word, as_of, n_windows), None, "age_band", "word"),
+        "tag_trend": (history_tag_trend(*at, tags, as_of, n_windows), "window_end", None, "tag"),
+        "top_tags_by_gender": (history_top_tags_by_gender(*at, as_of, n_windows), None, "gender", "tag"),
+        "next_words": (history_next_words(*at, word, as_of, n_windows), None, None, "word2"),
+    }
+
+    def column(name: str | None, kind: str):
+        return F.col(name) if name else F.lit(None).cast(kind)
+
+    return reduce(DataFrame.union, [
+        rows.select(F.lit(chart).alias("chart"), column(end, "timestamp").alias("window_end"), column(series, "string").alias("series"),
+                    F.col(term).alias("term"), "frequency")
+        for chart, (rows, end, series, term) in charts.items()
+    ])

@@ -1,13 +1,16 @@
 """The per-window count history and its latest snapshot, as Parquet tables.
 
-The history is one table partitioned by ``kind`` and ``window_hour`` (``yyyyMMddHH``, UTC).
-Writes use dynamic partition overwrite: a job replaces exactly the hours it writes, so a rerun or
-a replay is idempotent and untouched hours stay as they were.  Spark stages the new files and
-moves each partition into place at commit, so readers never see a half-written hour.
+Every write to the history is a numbered run and adds files; nothing is overwritten.  ``rows`` holds the counts,
+partitioned by ``kind``, ``window_hour`` (``yyyyMMddHH``, UTC) and ``run``, and ``windows`` lists the windows
+that each run holds.  A window's rows are those of the newest run that lists it.  As a run's list is written last, in
+one file, readers see all of a run or nothing of it, a failed run leaves no trace in what they see, and a rerun
+replaces what it writes.  ``superseded_files`` names the files that no longer hold a current row.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,31 +24,47 @@ def with_window_hour(counts: DataFrame) -> DataFrame:
     return counts.withColumn("window_hour", hour_key(F.col("window_end")))
 
 
-def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None) -> None:
-    """Replace the window hours present in ``counts`` under ``path``.
+def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None, run: int | None = None) -> None:
+    """Replace the windows present in ``counts`` in the history at ``path``; others are not written.
 
-    By default the rows are written as they come from the aggregate that made them, already
-    spread over all tasks, so no extra shuffle is added: every task writes its share of each
-    hour, one hour at a time.  With ``files_per_hour`` the rows are first clustered by hour and a
-    hash of the key into that many buckets, so each hour gets at most that many files
-    (``1`` for the compaction of an hour into one file).
+    Rows are gathered by kind and hour, and Spark splits large hours by size, so the number of files follows the
+    data and not the number of tasks.  ``files_per_hour`` sets the most files of an hour instead.  ``run`` numbers the
+    write; a run that is repeated under its number replaces its own rows.  Without it the time in microseconds is
+    taken, so the latest write wins.
     """
     rows = with_window_hour(counts.select(*HISTORY_COLUMNS))
     if files_per_hour:
-        spread = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.lit(files_per_hour))
-        rows = rows.repartition(*PARTITION_COLUMNS, spread) if files_per_hour > 1 else rows.repartition(*PARTITION_COLUMNS)
-    (
-        rows.sortWithinPartitions(*PARTITION_COLUMNS, "window_end")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+        rows = rows.repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.lit(files_per_hour)))
+    else:
+        rows = rows.hint("rebalance", *PARTITION_COLUMNS)
+    _write_run(rows, path, time.time_ns() // 1000 if run is None else run)
+
+
+def _write_run(rows: DataFrame, path: str, run: int) -> None:
+    def write(df: DataFrame, name: str, *partitions: str) -> None:
+        numbered = df.withColumn("run", F.lit(run).cast("long"))
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "run").parquet(f"{path}/{name}")
+
+    write(rows.sortWithinPartitions(*PARTITION_COLUMNS, "window_end"), "rows", *PARTITION_COLUMNS)
+    written = _all_rows(rows.sparkSession, path).where(F.col("run") == run)
+    # One row for each window, whatever the number of posts.
+    write(written.select("window_end").distinct().coalesce(1), "windows")
+
+
+def _all_rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING, run BIGINT").parquet(f"{path}/rows")
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The history's rows with ``window_hour``; filters on it and on ``kind`` prune partitions."""
+    listed = spark.read.schema("window_end TIMESTAMP, run BIGINT").parquet(f"{path}/windows")
+    newest = listed.groupBy("window_end").agg(F.max("run").alias("run"))
+    return _all_rows(spark, path).join(newest, ["window_end", "run"], "left_semi")
 
 
 def read_history(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
     """The history rows (partition columns dropped); a ``kind`` filter prunes partitions."""
-    df = spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING").parquet(path)
+    df = current_rows(spark, path)
     if kind:
         df = df.where(F.col("kind") == kind)
     return df.select(*HISTORY_COLUMNS)
@@ -63,45 +82,36 @@ def write_latest(counts: DataFrame, path: str) -> None:
     )
 
 
-def partition_sizes(spark: SparkSession, path: str) -> list[tuple[str, str, int]]:
-    """``(kind, window_hour, bytes)`` of every history partition, from file-system metadata."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/kind=*/window_hour=*")) or []
-    sizes = []
-    for status in statuses:
-        hour_dir = status.getPath()
-        kind = hour_dir.getParent().getName().split("=", 1)[1]
-        hour = hour_dir.getName().split("=", 1)[1]
-        sizes.append((kind, hour, int(fs.getContentSummary(hour_dir).getLength())))
-    return sizes
+def history_files(spark: SparkSession, path: str) -> DataFrame:
+    """``kind, window_hour, file, bytes`` of every file that holds a current row."""
+    file = F.col("_metadata")
+    rows = _all_rows(spark, path).select("*", file["file_path"].alias("file"), file["file_size"].alias("bytes"))
+    listed = spark.read.schema("window_end TIMESTAMP, run BIGINT").parquet(f"{path}/windows")
+    newest = listed.groupBy("window_end").agg(F.max("run").alias("run"))
+    return rows.join(newest, ["window_end", "run"], "left_semi").select(*PARTITION_COLUMNS, "file", "bytes").distinct()
+
+
+def superseded_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file``: those without a current row, which may be deleted once no reader uses them and no write is under way."""
+    every = _all_rows(spark, path).select(F.col("_metadata")["file_path"].alias("file")).distinct()
+    return every.join(history_files(spark, path), "file", "left_anti")
 
 
 def compact_history(spark: SparkSession, path: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
-    """Rewrite every window-hour partition into few large files, rows unchanged.
+    """Rewrite the hours that have more files than their size needs, or far larger ones, rows unchanged.
 
-    Each hour gets ``ceil(bytes / target_file_bytes)`` files, so a small hour becomes one file and
-    a large one is still written by several tasks.  One job reads the hours and writes them anew;
-    dynamic partition overwrite stages the new files and swaps each hour in at job commit, after
-    every task has read the old ones, so readers see either the old or the new hour.
+    Each kind of such an hour gets at most ``ceil(bytes / target_file_bytes)`` files, so a small hour becomes one file
+    and a large one is still written by several tasks.
     """
-    sizes = partition_sizes(spark, path)
-    if not sizes:
+    wanted = F.greatest(F.lit(1), F.ceil(F.sum("bytes") / target_file_bytes)).cast("int")
+    sizes = history_files(spark, path).groupBy(*PARTITION_COLUMNS).agg(
+        wanted.alias("files"), ((F.count("*") > wanted) | (F.max("bytes") > 2 * target_file_bytes)).alias("due")
+    ).checkpoint()
+    # A window's kinds change runs together, so an hour is rewritten with all its kinds.
+    hours = sizes.where("due").select("window_hour").distinct()
+    if hours.isEmpty():
         return
-    plan = spark.createDataFrame(
-        [(k, h, max(1, -(-b // target_file_bytes))) for k, h, b in sizes], "kind STRING, window_hour STRING, files INT"
-    )
-    rows = spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING").parquet(path)
-    # One row per partition of the table: a small, bounded lookup.
-    planned = rows.join(F.broadcast(plan), PARTITION_COLUMNS)
+    plan = sizes.join(hours, "window_hour", "left_semi").select(*PARTITION_COLUMNS, "files")
+    rows = current_rows(spark, path).join(plan, PARTITION_COLUMNS)
     bucket = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.col("files"))
-    (
-        planned.repartition(*PARTITION_COLUMNS, bucket)
-        .sortWithinPartitions(*PARTITION_COLUMNS, "window_end")
-        .select(*HISTORY_COLUMNS, "window_hour")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    _write_run(rows.repartition(*PARTITION_COLUMNS, bucket).select(*HISTORY_COLUMNS, "window_hour"), path, time.time_ns() // 1000)

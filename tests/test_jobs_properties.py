@@ -22,6 +22,9 @@ from postpulse.operators.ordering import prior_max
 from postpulse.operators.windows import latest_window_sums, select_latest_windows, window_counts
 from postpulse.plans import files, history, insights, topic
 from postpulse.plans.inputs import TopicInputs
+from postpulse.sources.history import history_files, read_history, superseded_files, write_history
+from postpulse.sources.tables import FEED_RECORD_SCHEMA
+from tests.conftest import feed_rows, post_line
 
 
 def test_approx_top_words_within_tolerance(spark, small_dir):
@@ -194,11 +197,8 @@ def test_archive_to_post_log(spark, data_root):
     assert written == n
 
 
-def _files_per_hour(path):
-    counts = Counter()
-    for f in glob.glob(os.path.join(path, "kind=*", "window_hour=*", "*.parquet")):
-        counts[os.path.dirname(f)] += 1
-    return counts
+def _files_per_hour(spark, path):
+    return [r["count"] for r in history_files(spark, path).groupBy("kind", "window_hour").count().collect()]
 
 
 def test_backfill_rerun_replaces(spark, small_dir):
@@ -216,8 +216,6 @@ def test_upsert_is_idempotent_and_equals_backfill(spark, small_dir):
     from postpulse.sources.feed import feed_posts
 
     history.upsert_windows(spark, f"{root}/history", t.posts, feed_posts(t.records.where(F.col("broker_ts") >= cut)), t.stop)
-    from postpulse.sources.history import read_history
-
     again = sorted(tuple(r) for r in read_history(spark, f"{root}/history").collect())
     full = sorted(tuple(r) for r in history.trend_history(t.posts, t.stop).collect())
     assert merged == again == full
@@ -227,17 +225,50 @@ def test_compaction_keeps_rows_and_merges_files(spark, small_dir):
     root = tempfile.mkdtemp(prefix="postpulse-compact-")
     path = f"{root}/history"
     t = TopicInputs(spark, small_dir)
-    from postpulse.sources.history import read_history, write_history
-
     write_history(history.trend_history(t.posts, t.stop), path, files_per_hour=6)
     before = sorted(tuple(r) for r in read_history(spark, path).collect())
-    assert max(_files_per_hour(path).values()) > 1
+    assert max(_files_per_hour(spark, path)) > 1
     history.compact_history(spark, path)
-    assert set(_files_per_hour(path).values()) == {1}
+    assert set(_files_per_hour(spark, path)) == {1}
     history.compact_history(spark, path, target_file_bytes=1)
-    assert max(_files_per_hour(path).values()) > 1
+    assert max(_files_per_hour(spark, path)) > 1
     assert sorted(tuple(r) for r in read_history(spark, path).collect()) == before
-    assert not glob.glob(os.path.join(path, ".spark-staging*"))
+    assert superseded_files(spark, path).count() > 0
+
+
+def test_history_rows_show_once_their_run_is_listed(spark, small_dir):
+    path = f"{tempfile.mkdtemp(prefix='postpulse-runs-')}/history"
+    t = TopicInputs(spark, small_dir)
+    counts = history.trend_history(t.posts, t.stop).checkpoint()
+    write_history(counts, path)
+    before = sorted(tuple(r) for r in read_history(spark, path).collect())
+    files = {r.file for r in history_files(spark, path).collect()}
+    end = counts.agg(F.min("window_end")).first()[0]
+    write_history(counts.where(F.col("window_end") == end).withColumn("count", F.col("count") + 1), path)
+    changed = sorted(tuple(r) for r in read_history(spark, path).collect())
+    assert len(changed) == len(before)
+    assert {a[1] for a, b in zip(changed, before) if a != b} == {end}
+    # Other windows stay in the files they were in.
+    assert len({r.file for r in history_files(spark, path).collect()} - files) <= 3
+    # Without its list of windows, as after a failure halfway, the second run is not seen.
+    last = max(r.run for r in spark.read.parquet(f"{path}/windows").select("run").distinct().collect())
+    first_only = f"{path}-failed"
+    spark.read.parquet(f"{path}/rows").write.partitionBy("kind", "window_hour", "run").parquet(f"{first_only}/rows")
+    spark.read.parquet(f"{path}/windows").where(F.col("run") < last).write.partitionBy("run").parquet(f"{first_only}/windows")
+    assert sorted(tuple(r) for r in read_history(spark, first_only).collect()) == before
+
+
+def test_post_table_does_not_depend_on_the_order_of_runs(spark):
+    lines = [post_line("2024-01-01 00:00:01", f"user{i % 4}", "made up for this test", 30, "f") for i in range(12)]
+    records = spark.createDataFrame(feed_rows([*lines, "broken"]), FEED_RECORD_SCHEMA)
+    parts = [records.where(F.col("msg_offset") % 3 == i) for i in range(3)]
+    tables = []
+    for runs in ([records], parts, parts[::-1], [parts[1], records, parts[0]]):
+        root = tempfile.mkdtemp(prefix="postpulse-order-")
+        for run in runs:
+            history.ingest_posts(spark, run, f"{root}/table", f"{root}/quarantine")
+        tables.append(sorted(tuple(r) for r in history.read_posts(spark, f"{root}/table").collect()))
+    assert len(tables[0]) == 4 and all(t == tables[0] for t in tables)
 
 
 def test_post_table_merge_adds_only_new_records(spark, small_dir):
@@ -247,7 +278,7 @@ def test_post_table_merge_adds_only_new_records(spark, small_dir):
     assert len(keys) == len(set(keys))
     records = TopicInputs(spark, small_dir).records
     history.ingest_posts(spark, records, f"{root}/posts", f"{root}/quarantine")
-    again = [(r.topic_name, r.msg_partition, r.msg_offset) for r in spark.read.parquet(f"{root}/posts").collect()]
+    again = [(r.topic_name, r.msg_partition, r.msg_offset) for r in history.read_posts(spark, f"{root}/posts").collect()]
     assert sorted(again) == sorted(keys)
     quarantined = [(r.topic_name, r.msg_partition, r.msg_offset) for r in spark.read.parquet(f"{root}/quarantine").collect()]
     assert quarantined and len(quarantined) == len(set(quarantined))
@@ -330,6 +361,17 @@ def test_reports_from_history_equal_reports_from_posts(spark, small_dir):
     assert "PartitionFilters" in plan and "window_hour" in plan
 
 
+def test_dashboard_equals_its_charts(spark, small_dir):
+    from postpulse.plans import dashboard
+
+    rows = history.dashboard_refresh(spark, small_dir).collect()
+    for chart in ("top_words_by_gender", "word_trend", "word_age_distribution", "tag_trend", "top_tags_by_gender", "next_words"):
+        want = getattr(dashboard, chart)(spark, small_dir).collect()
+        term = next(c for c in ("word2", "word", "tag") if c in want[0])
+        assert sorted((r.term, r.frequency) for r in rows if r.chart == chart) == sorted((r[term], r.frequency) for r in want)
+    assert all(spark.table(view).count() for view in ("wordCount", "tagCount", "bigram"))
+
+
 def test_count_text_export_round_trip(spark, small_dir):
     from postpulse.sources.counts import count_rows, read_count_files
 
