@@ -4,15 +4,15 @@
    of enough similarity share with high probability.
 2. Blocks of documents compare the keys of their distinct lines.  Only lines that share a key with a different
    line go on, with their text, each from one block.
-3. The lines of a key are compared with two of them, by exact Jaccard similarity.  Those unlike both are compared
-   again with sixteen of their own, then with more, until each has met its like or all others.  A hot
-   key of similar lines thus gives as many pairs as it has lines, not their square.
+3. The lines of each key are compared by exact Jaccard similarity.  A task starts at one line, takes out those
+   like it, goes on from these, and so finds all that the lines of a key are linked to.  A very common key is
+   dealt to many tasks; one line of each group that they find, and every line without a group, then meet all others.
 4. Similar pairs are joined to components, and of each component the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,29 +31,37 @@ from postpulse.session import work_root
 #: Characters in a shingle, and the signature's bands and the minima in each.
 SHINGLE, BANDS, ROWS = 9, 11, 4
 _BINS = BANDS * ROWS
-#: Characters of a document that are hashed together.
-_SLICE = 1 << 18
+#: Characters that are hashed together, that a task compares, and above which the lines of one key are split.
+_SLICE, TASK_CHARS, KEY_CHARS = 1 << 18, 1 << 21, 1 << 18
 _EMPTY = np.iinfo(np.uint64).max
 
 
-def shingles(line: str) -> np.ndarray:
-    """The distinct shingle hashes of one line; a line shorter than a shingle is one by itself."""
-    codes = _codes(line)
-    return np.unique(window_hashes(codes, min(SHINGLE, len(codes))))
-
-
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
 
 
-def jaccards(a: pd.Series, b: pd.Series) -> list[float]:
-    """The similarity of each pair of lines; a line that is in many pairs is hashed once."""
-    sets = {line: shingles(line) for line in {*a, *b}}
-    result = []
-    for x, y in zip(a.map(sets.get), b.map(sets.get)):
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        result.append(both / (len(x) + len(y) - both))
-    return result
+def _slices(lines: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """The lines in parts that are hashed together, each with the number of its first line."""
+    low = 0
+    while low < len(lines):
+        high, size = low, 0
+        while high < len(lines) and (high == low or size < _SLICE):
+            size += len(lines[high])
+            high += 1
+        yield low, lines[low:high]
+        low = high
+
+
+def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of a line and a hash, for each shingle; a line shorter than a shingle is one by itself."""
+    lengths = np.array([len(line) for line in lines])
+    firsts = np.cumsum(lengths + 1) - lengths - 1
+    hashes = window_hashes(_codes("\n".join(lines)), SHINGLE)
+    line = np.repeat(np.arange(len(lines)), lengths + 1)[: len(hashes)]
+    whole = np.arange(len(hashes)) + SHINGLE <= (firsts + lengths)[line]
+    short = np.flatnonzero(lengths < SHINGLE)
+    own = [window_hashes(_codes(lines[i]), int(lengths[i])) for i in short]
+    return np.r_[line[whole], short], np.concatenate([hashes[whole], *own])
 
 
 def _signatures(lines: list[str]) -> np.ndarray:
@@ -61,18 +69,10 @@ def _signatures(lines: list[str]) -> np.ndarray:
 
     An empty bin takes the value of the next one that is filled, mixed with its distance.
     """
-    text = "\n".join(lines)
-    lengths = np.array([len(line) for line in lines])
-    firsts = np.cumsum(lengths + 1) - lengths - 1
-    hashes = window_hashes(_codes(text), SHINGLE)
-    line = np.repeat(np.arange(len(lines)), lengths + 1)[: len(hashes)]
-    whole = np.arange(len(hashes)) + SHINGLE <= (firsts + lengths)[line]
-    line, hashes = line[whole], hashes[whole]
+    line, hashes = shingles(lines)
     minima = np.full(len(lines) * _BINS, _EMPTY, np.uint64)
     np.minimum.at(minima, line * _BINS + ((hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).view(np.int64), hashes)
     minima = minima.reshape(-1, _BINS)
-    for short in np.flatnonzero(lengths < SHINGLE):
-        minima[short, 0] = window_hashes(_codes(lines[short]), int(lengths[short]))[0]
     rows, bins = np.nonzero(minima == _EMPTY)
     if len(rows):
         filled = np.tile(minima != _EMPTY, 2)
@@ -85,13 +85,8 @@ def _signatures(lines: list[str]) -> np.ndarray:
 
 def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each line's own hash, and one row of ``BANDS`` keys for each."""
-    names, keys, low = [], [], 0
-    while low < len(lines):
-        high, size = low, 0
-        while high < len(lines) and (high == low or size < _SLICE):
-            size += len(lines[high])
-            high += 1
-        part = lines[low:high]
+    names, keys = [], []
+    for _, part in _slices(lines):
         # A band takes every BANDS-th bin, as neighbouring bins may share a minimum.
         bands = _signatures(part).reshape(len(part), ROWS, BANDS)
         mixed = np.full((len(part), BANDS), np.arange(BANDS, dtype=np.uint64))
@@ -99,7 +94,6 @@ def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
             mixed = mix(mixed * np.uint64(31) + bands[:, row])
         keys.append(mixed)
         names.append(pd.util.hash_array(np.array(part, object), categorize=False))
-        low = high
     return np.concatenate(names), np.concatenate(keys)
 
 
@@ -166,36 +160,75 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = B
     sent = by_block.cogroup(answers.groupBy("block")).applyInArrow(send, "line long, text string, keys array<long>")
     # A line can come from several blocks, each with the keys for which it was the first.
     sent = sent.checkpoint()
-    keyed = sent.select("line", F.explode("keys").alias("key")).distinct()
+    keyed = sent.select("line", F.length("text").cast("long").alias("chars"), F.explode("keys").alias("key"))
     texts = sent.groupBy("line").agg(F.first("text").alias("text"))
     return components(_similar_pairs(keyed, texts, similarity)).selectExpr("node AS line", "root")
 
 
+def linked(groups: np.ndarray, lines: list[str], similarity: float) -> np.ndarray:
+    """For each line, the first one of its component; similar lines of one group are linked."""
+    root = np.arange(len(lines))
+    parts = [(low + line, hashes) for low, part in _slices(lines) for line, hashes in [shingles(part)]]
+    if not parts:
+        return root
+    line, hashes = (np.concatenate(p) for p in zip(*parts))
+    # A shingle has one number in each group, so lines of all groups can be compared at the same time.
+    known, shingle = distinct(mix(hashes) + mix(groups[line].astype(np.uint64)))
+    line, shingle = np.divmod(np.unique(line * len(known) + shingle), len(known))
+    sizes, spoken = np.bincount(line, minlength=len(lines)), np.zeros(len(known), bool)
+    unlinked, rows = np.ones(len(lines), bool), root.copy()
+    while len(rows):
+        # Of each group, one line speaks, if possible one that is linked; the unlinked ones compare themselves with it.
+        rows = rows[np.argsort(groups[rows] * 2 + unlinked[rows], kind="stable")]
+        first = np.r_[True, np.diff(groups[rows]) != 0]
+        speaker, rest = rows[first][np.cumsum(first) - 1][~first], rows[~first]
+        speaks, stays = np.zeros(len(lines), bool), np.zeros(len(lines), bool)
+        speaks[speaker], stays[rest] = True, True
+        spoken[:] = False
+        spoken[shingle[speaks[line]]] = True
+        line, shingle = line[stays[line]], shingle[stays[line]]
+        both = np.bincount(line[spoken[shingle]], minlength=len(lines))[rest]
+        near = unlinked[rest] & (both >= similarity * (sizes[rest] + sizes[speaker] - both))
+        root[rest[near]] = root[speaker[near]]
+        unlinked[rest[near]] = False
+        rows = rest[np.bincount(groups[rest], unlinked[rest])[groups[rest]] > 0]
+    return root
+
+
+def _compare(parts: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """``key, a, b``: each line and the first one that it is linked to, among the lines of one key and part."""
+    tasks = 1 + (parts.agg(F.sum("chars")).first()[0] or 0) // TASK_CHARS
+
+    def link(table: pa.Table) -> pa.Table:
+        keys, lines = table.column("key"), table.column("line")
+        group = pd.MultiIndex.from_arrays([keys.to_numpy(), table.column("part").to_numpy()])
+        root = linked(pd.factorize(group)[0], table.column("text").to_pylist(), similarity)
+        rows = np.flatnonzero(root != np.arange(len(root)))
+        return pa.table({"key": keys.take(rows), "a": lines.take(rows), "b": lines.take(root[rows])})
+
+    with_text = parts.select("key", "part", "line").join(texts, "line")
+    return with_text.groupBy(F.pmod(F.xxhash64("key", "part"), F.lit(tasks))).applyInArrow(link, "key long, a long, b long")
+
+
+def _in_parts(keyed: DataFrame) -> DataFrame:
+    """The rows with ``parts``, the number of parts that the lines of their key need, and the ``part`` of each.
+
+    Lines that are alike share most of their keys.  Of the keys with the very same lines, one is enough.
+    """
+    held = keyed.groupBy("key").agg(F.bit_xor(F.xxhash64("line")).alias("lines"), F.count("*").alias("n"), F.sum("chars").alias("total"))
+    keys = held.where("n > 1").groupBy("lines", "n").agg(F.min("key").alias("key"), (1 + F.first("total") / KEY_CHARS).cast("long").alias("parts"))
+    return keyed.join(keys.select("key", "parts"), "key").withColumn("part", F.expr("pmod(xxhash64(line, key), parts)"))
+
+
 def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: lines of one key that are similar, enough of them to connect what the key holds."""
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(jaccards(a, b), dtype="float64") >= similarity
-
-    found, leaders_each = [], 2
-    while True:
-        # The hash differs in every round, so lines that stay together meet other leaders.
-        drawn = F.xxhash64("line", "key", F.lit(leaders_each))
-        leaders = keyed.groupBy("key", F.pmod(drawn, F.lit(leaders_each)).alias("part")).agg(F.min_by("line", drawn).alias("leader"))
-        met = keyed.join(leaders.select("key", "leader"), "key").where("line <> leader").select(
-            "key", "line", F.least("line", "leader").alias("a"), F.greatest("line", "leader").alias("b")
-        ).checkpoint()
-        if met.isEmpty():
-            break
-        pairs = met.select("a", "b").distinct()
-        both = pairs.join(texts.selectExpr("line AS a", "text AS text_a"), "a").join(texts.selectExpr("line AS b", "text AS text_b"), "b")
-        linked = both.where(similar("text_a", "text_b")).select("a", "b").checkpoint()
-        found.append(linked)
-        done = met.join(linked, ["a", "b"], "left_semi").select("key", "line").union(leaders.select("key", F.col("leader").alias("line")))
-        keyed = keyed.join(done, ["key", "line"], "left_anti").checkpoint()
-        leaders_each *= 8
-    return reduce(DataFrame.union, found, keyed.selectExpr("line AS a", "line AS b").limit(0))
+    """``a, b``: lines of one key that are linked, enough of them to connect what the key holds."""
+    dealt = _in_parts(keyed).checkpoint()
+    found = _compare(dealt, texts, similarity).checkpoint()
+    # What a common key still holds meets in every pair of its parts.
+    left = dealt.where("parts > 1").join(found.select("key", F.col("a").alias("line")), ["key", "line"], "left_anti")
+    every = _in_parts(left.select("key", "line", "chars")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    met = every.withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
+    return found.union(_compare(met, texts, similarity)).select("a", "b")
 
 
 def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
