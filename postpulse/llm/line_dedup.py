@@ -174,7 +174,8 @@ def linked(groups: np.ndarray, lines: list[str], similarity: float) -> np.ndarra
     line, hashes = (np.concatenate(p) for p in zip(*parts))
     # A shingle has one number in each group, so lines of all groups can be compared at the same time.
     known, shingle = distinct(mix(hashes) + mix(groups[line].astype(np.uint64)))
-    line, shingle = np.divmod(np.unique(line * len(known) + shingle), len(known))
+    held = np.sort(line * len(known) + shingle)
+    line, shingle = np.divmod(held[np.diff(held, prepend=-1) > 0], len(known))
     sizes, spoken = np.bincount(line, minlength=len(lines)), np.zeros(len(known), bool)
     unlinked, rows = np.ones(len(lines), bool), root.copy()
     while len(rows):
