@@ -103,7 +103,7 @@ def phrase_completion_chain(spark: SparkSession, tables_dir: str, board: str = "
     work_root(spark)
     followers = top_k(_pair_counts(t), ["word1"], [F.desc("pairs"), F.asc("word2")], steps + 1).select(
         F.col("word1").alias("word"), F.col("rank").alias("f_rank"), "word2"
-    )
+    ).checkpoint()
     seeds = t.watch_terms(board).select(F.col("term").alias("seed"))
     small = seeds.count() <= BROADCAST_ROW_LIMIT
     chains = seeds.select("seed", F.lit(0).alias("step"), F.col("seed").alias("word"), F.array("seed").alias("seen")).checkpoint()
@@ -124,6 +124,13 @@ def phrase_completion_chain(spark: SparkSession, tables_dir: str, board: str = "
     return out
 
 
+def _pairs(sets: DataFrame, items: str, first: str, second: str) -> DataFrame:
+    """Each pair of one row's sorted items; they are listed item by item, so a long post needs no long array."""
+    each = sets.select(items, F.posexplode(items).alias("at", first))
+    later = F.slice(items, F.col("at") + 2, F.greatest(F.size(items) - F.col("at") - 1, F.lit(0)))
+    return each.select(first, F.explode(later).alias(second))
+
+
 def word_pmi(spark: SparkSession, tables_dir: str, min_pair_posts: int = 10) -> DataFrame:
     """Pointwise mutual information of terms used in the same posts.
 
@@ -141,17 +148,7 @@ def word_pmi(spark: SparkSession, tables_dir: str, min_pair_posts: int = 10) ->
     frequent = term_posts.where(F.col("c") >= min_pair_posts)
     kept = post_terms.join(frequent.select("term"), "term", "left_semi")
     sets = kept.groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "terms",
-                    lambda x, i: F.transform(F.slice("terms", i + 2, F.greatest(F.size("terms") - i - 1, F.lit(0))),
-                                             lambda y: F.struct(x.alias("term_x"), y.alias("term_y"))),
-                )
-            )
-        ).alias("p")
-    ).select("p.term_x", "p.term_y")
+    pairs = _pairs(sets, "terms", "term_x", "term_y")
     pair_posts = pairs.groupBy("term_x", "term_y").agg(F.count(F.lit(1)).alias("pair_posts")).where(
         F.col("pair_posts") >= min_pair_posts
     )
@@ -170,17 +167,7 @@ def tag_topic_clusters(spark: SparkSession, tables_dir: str, min_posts: int = 3)
     post_tags = t.tags(keep=RECORD_KEY).select(*RECORD_KEY, "tag").distinct()
     nodes = post_tags.select(F.col("tag").alias("node")).distinct()
     sets = post_tags.groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_list("tag")).alias("tags")).where(F.size("tags") > 1)
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "tags",
-                    lambda x, i: F.transform(F.slice("tags", i + 2, F.greatest(F.size("tags") - i - 1, F.lit(0))),
-                                             lambda y: F.struct(x.alias("src"), y.alias("dst"))),
-                )
-            )
-        ).alias("p")
-    ).select("p.src", "p.dst")
+    pairs = _pairs(sets, "tags", "src", "dst")
     edges = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") >= min_posts)
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
