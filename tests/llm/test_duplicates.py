@@ -77,6 +77,33 @@ def test_similar_lines_keep_the_first(documents):
     assert found[1].source == "web" and found[1].block == 1
 
 
+def test_linked_lines_of_a_group():
+    rng = random.Random(1)
+    base = ["".join(rng.choices("abcdef ", k=k)) for k in (3, 8, 60, 60, 100, 100)]
+    lines = []
+    for line in rng.choices(base, k=120):
+        at = rng.randrange(len(line))
+        lines.append(line[:at] + rng.choice("xyz") + line[at + 1 :])
+    groups = np.array(rng.choices(range(4), k=120))
+    sets = [set(line_dedup.shingles([line])[1].tolist()) for line in lines]
+    near = [(a, b) for a in range(120) for b in range(a) if groups[a] == groups[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    component = list(range(120))
+    for _ in near:
+        for a, b in near:
+            component[a] = component[b] = min(component[a], component[b])
+    root = line_dedup.linked(groups, lines, 0.8).tolist()
+    assert len(set(zip(root, component))) == len(set(root)) == len(set(component)) < 120
+    assert line_dedup.linked(np.empty(0, int), [], 0.8).tolist() == []
+
+
+def test_lines_of_a_common_key_meet_across_parts(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEY_CHARS", 2000)
+    line = " ".join("".join(random.Random(4).choices("abcdefgh", k=200)) for _ in range(2))
+    rows = [(i, f"{line} {i}") for i in range(60)]
+    found = line_dedup.drop_similar_lines(documents(rows)).where("n_removed = 0").collect()
+    assert [r.doc_id for r in found] == [0]
+
+
 def test_near_duplicates_link_fingerprints(documents):
     base = [(i, t) for i, t in texts(3, 60)]
     near = [(100 + i, (t or "") + " end") for i, t in base[:40]]
