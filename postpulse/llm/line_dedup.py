@@ -6,7 +6,8 @@
    line go on, with their text, each from one block.
 3. The lines of each key are compared by exact Jaccard similarity.  A task starts at one line, takes out those
    like it, goes on from these, and so finds all that the lines of a key are linked to.  A very common key is
-   dealt to many tasks; one line of each group that they find, and every line without a group, then meet all others.
+   dealt to many tasks.  One line of each group that they find then meets the others, and at last all lines of the
+   key that are still in different components meet.
 4. Similar pairs are joined to components, and of each component the first line in the corpus stays.
 """
 
@@ -221,15 +222,34 @@ def _in_parts(keyed: DataFrame) -> DataFrame:
     return keyed.join(keys.select("key", "parts"), "key").withColumn("part", F.expr("pmod(xxhash64(line, key), parts)"))
 
 
+def _apart(placed: DataFrame) -> DataFrame:
+    """``key, part, line, chars``: parts in which all lines of a key meet that have different roots.
+
+    Only the lines under a key's largest root do not all meet each other, so a key with few others needs few parts.
+    """
+    roots = placed.groupBy("key", "root").agg(F.sum("chars").alias("chars"))
+    keys = roots.groupBy("key").agg(F.max(F.struct("chars", "root")).alias("most"), F.sum("chars").alias("total")).where("total > most.chars")
+    counts = keys.select(
+        "key", F.col("most.root").alias("main"), (1 + (F.col("total") - F.col("most.chars")) / KEY_CHARS).cast("long").alias("few"),
+        (1 + F.col("most.chars") / KEY_CHARS).cast("long").alias("many"),
+    )
+    dealt = placed.join(counts, "key").withColumn("own", F.expr("if(root = main, few + pmod(xxhash64(line, key), many), pmod(xxhash64(line, key), few))"))
+    met = dealt.withColumn("other", F.expr("explode(sequence(0, if(root = main, few, few + many) - 1))")).where("own <> other")
+    return met.select("key", F.expr("least(own, other) * (few + many) + greatest(own, other)").alias("part"), "line", "chars")
+
+
 def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``a, b``: lines of one key that are linked, enough of them to connect what the key holds."""
+    """``a, b``: linked lines, enough of them to connect all similar lines that share a key."""
     dealt = _in_parts(keyed).checkpoint()
     found = _compare(dealt, texts, similarity).checkpoint()
-    # What a common key still holds meets in every pair of its parts.
-    left = dealt.where("parts > 1").join(found.select("key", F.col("a").alias("line")), ["key", "line"], "left_anti")
-    every = _in_parts(left.select("key", "line", "chars")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    met = every.withColumn("part", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-    return found.union(_compare(met, texts, similarity)).select("a", "b")
+    common = dealt.where("parts > 1").select("key", "line", "chars")
+    if common.isEmpty():
+        return found.select("a", "b")
+    # The groups of a common key are mostly one, which a line of each shows without comparing the rest.
+    heads = common.join(found.select("key", F.col("b").alias("line")), ["key", "line"], "left_semi").withColumn("root", F.col("line"))
+    roots = components(found.union(_compare(_apart(heads), texts, similarity)).select("a", "b"))
+    placed = common.join(roots.withColumnRenamed("node", "line"), "line", "left").withColumn("root", F.coalesce("root", "line"))
+    return roots.selectExpr("node AS a", "root AS b").union(_compare(_apart(placed), texts, similarity).select("a", "b"))
 
 
 def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -104,6 +104,19 @@ def test_lines_of_a_common_key_meet_across_parts(documents, monkeypatch):
     assert [r.doc_id for r in found] == [0]
 
 
+def test_variants_near_only_their_template_are_joined_across_parts(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEY_CHARS", 2000)
+    template = "".join(random.Random(5).choices("abcdefgh", k=200))
+    places = [(a, b) for a in range(9, 190, 10) for b in range(a + 10, 190, 10)]
+    chosen = enumerate(random.Random(6).sample(places, 80), 0x4E00)
+    variants = ["".join(chr(sign) if i in pair else c for i, c in enumerate(template)) for sign, pair in chosen]
+    sets = [set(line_dedup.shingles([line])[1].tolist()) for line in [template, *variants]]
+    near = [[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+    assert all(near[0]) and all(sum(row) == 2 for row in near[1:])
+    found = line_dedup.drop_similar_lines(documents(list(enumerate([*variants, template])))).where("n_removed = 0").collect()
+    assert [r.doc_id for r in found] == [0]
+
+
 def test_near_duplicates_link_fingerprints(documents):
     base = [(i, t) for i, t in texts(3, 60)]
     near = [(100 + i, (t or "") + " end") for i, t in base[:40]]
