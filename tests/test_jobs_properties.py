@@ -10,6 +10,7 @@ import random
 import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
+from itertools import product
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -24,7 +25,7 @@ from postpulse.plans import files, history, insights, topic
 from postpulse.plans.inputs import TopicInputs
 from postpulse.sources.history import history_files, read_history, superseded_files, write_history
 from postpulse.sources.tables import FEED_RECORD_SCHEMA
-from tests.conftest import feed_rows, post_line
+from tests.conftest import feed_rows, post_line, write_tables
 
 
 def test_approx_top_words_within_tolerance(spark, small_dir):
@@ -310,6 +311,9 @@ def test_topic_model_ranks_topics_per_window(spark, small_dir):
     volume = {r.window_end: r.posts for r in window_post_volume(spark, small_dir).collect()}
     groups = defaultdict(list)
     for r in rows:
+        if r.topic is None:
+            assert r["rank"] is None and r.topic_terms is None and 0 < r.posts <= volume[r.window_end]
+            continue
         groups[r.window_end].append(r)
         assert 0 <= r.topic < 4 and r.topic_terms
     for end, group in groups.items():
@@ -319,6 +323,30 @@ def test_topic_model_ranks_topics_per_window(spark, small_dir):
         assert [(-r.posts, r.topic) for r in group] == sorted((-r.posts, r.topic) for r in group)
 
 
+def test_topic_model_counts_every_post(spark, small_dir):
+    from postpulse.plans.topics import popular_topic_model
+    from postpulse.plans.topic import window_post_volume
+
+    posts = defaultdict(int)
+    for r in popular_topic_model(spark, small_dir, topics=4, top=4, iterations=2).collect():
+        posts[r.window_end] += r.posts
+    assert posts == {r.window_end: r.posts for r in window_post_volume(spark, small_dir).collect()}
+
+
+def test_topic_model_knows_rare_terms_beside_thousands(spark):
+    from postpulse.plans.topics import popular_topic_model
+
+    # Posts made up for the test: four with the same 5,832 terms, three with another one.
+    common = " ".join(map("".join, product("bcdfghjklmnpqrstvw", repeat=3)))
+    lines = [post_line("2024-01-01 00:00:01", f"user{i}", text, 30, "f") for i, text in enumerate([common] * 4 + ["rare"] * 3)]
+    folder = write_tables(spark, {"feed_records": feed_rows(lines)})
+    posts = Counter()
+    for r in popular_topic_model(spark, folder, topics=2, top=2, iterations=2).collect():
+        assert r.topic is not None
+        posts[r.window_end] += r.posts
+    assert set(posts.values()) == {7}
+
+
 def test_results_do_not_depend_on_partitioning(spark, small_dir):
     from postpulse.plans import dashboard
 
