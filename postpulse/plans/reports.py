@@ -3,8 +3,7 @@
 
 The same functions answer the questions over the stored count files of the older deployment
 (``legacy.py``) and over the Parquet history this library writes (``history_*`` below).  Reading
-the history touches only the hour partitions of the selected windows, so a dashboard refresh
-costs the same however long the history grows.
+the history lists only runs with a selected window, and of these the hours that hold one.
 """
 
 from __future__ import annotations
@@ -69,7 +68,7 @@ def recent_history(spark: SparkSession, history_path: str, kind: str, as_of: str
     as_of_s = epoch_seconds(as_of)
     last = (as_of_s // slide_s) * slide_s
     first = last - (n_windows - 1) * slide_s
-    return current_rows(spark, history_path).where(
+    return current_rows(spark, history_path, (first, last)).where(
         (F.col("kind") == kind)
         & F.col("window_hour").isin(_hours(first, last))
         & (F.col("window_end") > ts_literal(as_of_s - n_windows * slide_s))

@@ -1,65 +1,56 @@
 """The per-window count history and its latest snapshot, as Parquet tables.
 
-Every write to the history is a numbered run and adds files; nothing is overwritten.  ``rows`` holds the counts,
-partitioned by ``kind``, ``window_hour`` (``yyyyMMddHH``, UTC) and ``run``, and ``windows`` lists the windows
-that each run holds.  A window's rows are those of the newest run that lists it.  As a run's list is written last, in
-one file, readers see all of a run or nothing of it, a failed run leaves no trace in what they see, and a rerun
-replaces what it writes.  ``superseded_files`` names the files that no longer hold a current row.
+The history is a table of numbered runs (``runs.py``) whose files are partitioned by ``kind`` and ``window_hour``
+(``yyyyMMddHH``, UTC).  A run replaces the windows that it writes, so reruns, replays, upserts and a live job's batches
+may follow in any order: the last one committed holds.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import hour_key
+from postpulse.operators.windows import WINDOW_SLIDE_S
+from postpulse.sources import runs
 from postpulse.sources.counts import HISTORY_COLUMNS, HISTORY_SCHEMA
 
 PARTITION_COLUMNS = ["kind", "window_hour"]
+PARTITION_SCHEMA = "kind STRING, window_hour STRING"
 
 
 def with_window_hour(counts: DataFrame) -> DataFrame:
     return counts.withColumn("window_hour", hour_key(F.col("window_end")))
 
 
-def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None, run: int | None = None) -> None:
+def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None, source: str | None = None, batch: int = 0,
+                  ranges: runs.Ranges | None = None, as_of: int | None = None) -> int | None:
     """Replace the windows present in ``counts`` in the history at ``path``; others are not written.
 
     Rows are gathered by kind and hour, and Spark splits large hours by size, so the number of files follows the
-    data and not the number of tasks.  ``files_per_hour`` sets the most files of an hour instead.  ``run`` numbers the
-    write; a run that is repeated under its number replaces its own rows.  Without it the time in microseconds is
-    taken, so the latest write wins.
+    data and not the number of tasks.  ``files_per_hour`` sets the most files of an hour instead.  The other arguments are
+    those of ``runs.write_run``.
     """
     rows = with_window_hour(counts.select(*HISTORY_COLUMNS))
     if files_per_hour:
         rows = rows.repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.lit(files_per_hour)))
     else:
         rows = rows.hint("rebalance", *PARTITION_COLUMNS)
-    _write_run(rows, path, time.time_ns() // 1000 if run is None else run)
-
+    return write_gathered(rows, path, source=source, batch=batch, ranges=ranges, as_of=as_of)
 
-def _write_run(rows: DataFrame, path: str, run: int) -> None:
-    def write(df: DataFrame, name: str, *partitions: str) -> None:
-        numbered = df.withColumn("run", F.lit(run).cast("long"))
-        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions, "run").parquet(f"{path}/{name}")
 
-    write(rows.sortWithinPartitions(*PARTITION_COLUMNS, "window_end"), "rows", *PARTITION_COLUMNS)
-    written = _all_rows(rows.sparkSession, path).where(F.col("run") == run)
-    # One row for each window, whatever the number of posts.
-    write(written.select("window_end").distinct().coalesce(1), "windows")
+def write_gathered(rows: DataFrame, path: str, **run) -> int | None:
+    """``write_history`` for rows with a ``window_hour`` that already lie together by kind and hour."""
+    ordered = rows.sortWithinPartitions(*PARTITION_COLUMNS, "window_end")
+    return runs.write_run(ordered, path, WINDOW_SLIDE_S, tuple(PARTITION_COLUMNS), **run)
 
 
-def _all_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{HISTORY_SCHEMA}, window_hour STRING, run BIGINT").parquet(f"{path}/rows")
+def current_rows(spark: SparkSession, path: str, span: tuple[int, int] | None = None) -> DataFrame:
+    """The history's rows with ``window_hour``; filters on it and on ``kind`` prune partitions.
 
-
-def current_rows(spark: SparkSession, path: str) -> DataFrame:
-    """The history's rows with ``window_hour``; filters on it and on ``kind`` prune partitions."""
-    listed = spark.read.schema("window_end TIMESTAMP, run BIGINT").parquet(f"{path}/windows")
-    newest = listed.groupBy("window_end").agg(F.max("run").alias("run"))
-    return _all_rows(spark, path).join(newest, ["window_end", "run"], "left_semi")
+    With ``span``, two times in epoch seconds, runs without a window end between them are not even listed.
+    """
+    return runs.read_runs(spark, path, f"{HISTORY_SCHEMA}, window_hour STRING", WINDOW_SLIDE_S, span)
 
 
 def read_history(spark: SparkSession, path: str, kind: str | None = None) -> DataFrame:
@@ -83,35 +74,32 @@ def write_latest(counts: DataFrame, path: str) -> None:
 
 
 def history_files(spark: SparkSession, path: str) -> DataFrame:
-    """``kind, window_hour, file, bytes`` of every file that holds a current row."""
-    file = F.col("_metadata")
-    rows = _all_rows(spark, path).select("*", file["file_path"].alias("file"), file["file_size"].alias("bytes"))
-    listed = spark.read.schema("window_end TIMESTAMP, run BIGINT").parquet(f"{path}/windows")
-    newest = listed.groupBy("window_end").agg(F.max("run").alias("run"))
-    return rows.join(newest, ["window_end", "run"], "left_semi").select(*PARTITION_COLUMNS, "file", "bytes").distinct()
+    """``kind, window_hour, file, bytes`` of every file of a run that holds current rows."""
+    return runs.run_files(spark, path, PARTITION_SCHEMA).select(*PARTITION_COLUMNS, "file", "bytes")
 
 
 def superseded_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file``: those without a current row, which may be deleted once no reader uses them and no write is under way."""
-    every = _all_rows(spark, path).select(F.col("_metadata")["file_path"].alias("file")).distinct()
-    return every.join(history_files(spark, path), "file", "left_anti")
+    """``file``: those of runs without a current row, which may be deleted once no reader uses them and no write is under way."""
+    return runs.run_files(spark, path, PARTITION_SCHEMA, current=False).select("file")
 
 
 def compact_history(spark: SparkSession, path: str, target_file_bytes: int = 256 * 1024 * 1024) -> None:
     """Rewrite the hours that have more files than their size needs, or far larger ones, rows unchanged.
 
     Each kind of such an hour gets at most ``ceil(bytes / target_file_bytes)`` files, so a small hour becomes one file
-    and a large one is still written by several tasks.
+    and a large one is still written by several tasks.  Windows that other writers replace in the meantime keep
+    what those wrote.  The log is shortened as well, so run this about once an hour beside a live job.
     """
+    as_of = runs.newest_run(spark, path)
     wanted = F.greatest(F.lit(1), F.ceil(F.sum("bytes") / target_file_bytes)).cast("int")
     sizes = history_files(spark, path).groupBy(*PARTITION_COLUMNS).agg(
         wanted.alias("files"), ((F.count("*") > wanted) | (F.max("bytes") > 2 * target_file_bytes)).alias("due")
     ).checkpoint()
     # A window's kinds change runs together, so an hour is rewritten with all its kinds.
     hours = sizes.where("due").select("window_hour").distinct()
-    if hours.isEmpty():
-        return
-    plan = sizes.join(hours, "window_hour", "left_semi").select(*PARTITION_COLUMNS, "files")
-    rows = current_rows(spark, path).join(plan, PARTITION_COLUMNS)
-    bucket = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.col("files"))
-    _write_run(rows.repartition(*PARTITION_COLUMNS, bucket).select(*HISTORY_COLUMNS, "window_hour"), path, time.time_ns() // 1000)
+    if not hours.isEmpty():
+        plan = sizes.join(hours, "window_hour", "left_semi").select(*PARTITION_COLUMNS, "files")
+        rows = current_rows(spark, path).join(plan, PARTITION_COLUMNS)
+        bucket = F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.col("files"))
+        write_gathered(rows.repartition(*PARTITION_COLUMNS, bucket).select(*HISTORY_COLUMNS, "window_hour"), path, as_of=as_of)
+    runs.shorten_log(spark, path)

@@ -237,7 +237,7 @@ def test_compaction_keeps_rows_and_merges_files(spark, small_dir):
     assert superseded_files(spark, path).count() > 0
 
 
-def test_history_rows_show_once_their_run_is_listed(spark, small_dir):
+def test_replacing_a_window_leaves_others_in_their_files(spark, small_dir):
     path = f"{tempfile.mkdtemp(prefix='postpulse-runs-')}/history"
     t = TopicInputs(spark, small_dir)
     counts = history.trend_history(t.posts, t.stop).checkpoint()
@@ -251,12 +251,6 @@ def test_history_rows_show_once_their_run_is_listed(spark, small_dir):
     assert {a[1] for a, b in zip(changed, before) if a != b} == {end}
     # Other windows stay in the files they were in.
     assert len({r.file for r in history_files(spark, path).collect()} - files) <= 3
-    # Without its list of windows, as after a failure halfway, the second run is not seen.
-    last = max(r.run for r in spark.read.parquet(f"{path}/windows").select("run").distinct().collect())
-    first_only = f"{path}-failed"
-    spark.read.parquet(f"{path}/rows").write.partitionBy("kind", "window_hour", "run").parquet(f"{first_only}/rows")
-    spark.read.parquet(f"{path}/windows").where(F.col("run") < last).write.partitionBy("run").parquet(f"{first_only}/windows")
-    assert sorted(tuple(r) for r in read_history(spark, first_only).collect()) == before
 
 
 def test_post_table_does_not_depend_on_the_order_of_runs(spark):
