@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.llm import (
-    decontamination, host_rules, line_dedup, packing, passages, quality, secret_scan, simhash, suffix_dedup, toxicity,
+    decontamination, host_rules, line_dedup, manifest, packing, passages, personal_data, quality, secret_scan, simhash, suffix_dedup, toxicity,
+    whitening,
 )
 from postpulse.llm.labelled import held_out
 from postpulse.session import work_root
@@ -58,20 +59,22 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "shrunk_rate")
 
 
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds passwords, access keys, long hexadecimal strings and other secrets."""
     found = secret_scan.scan(_table(spark, tables_dir, "documents"))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def of(*kinds: str) -> Column:
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
-
     kinds = ("assign", "access", "hex")
     return found.select(
-        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(listed(of(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        "doc_id", *[F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_listed(_of_kinds(*kinds)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -96,3 +99,39 @@ def line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines each document has, how many repeat an earlier line or nearly so, and a digest of the rest."""
     found = line_dedup.drop_similar_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def personal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds mail and network addresses, card and phone numbers and other personal data."""
+    found = personal_data.scan(_table(spark, tables_dir, "documents"))
+    kinds = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id", *[F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_listed(_of_kinds(*kinds)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether its proof notices a changed ``n_chars``.
+
+    The check changes ``n_chars`` of about every seventh document, chosen by its id, before it follows the proof.
+    """
+    docs = _table(spark, tables_dir, "documents")
+
+    def row(n_chars: Column) -> Column:
+        return manifest.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    is_changed = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    changed = F.when(is_changed, row(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", row(F.col("n_chars")).alias("leaf"), changed.alias("changed"))
+    proven = manifest.prove(leaves, "lang", ["doc_id"])
+    folded = proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.fold(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 largest principal components of all, each scaled to variance one."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
