@@ -124,7 +124,7 @@ def phrase_completion_chain(spark: SparkSession, tables_dir: str, board: str = "
     return out
 
 
-def _pairs(sets: DataFrame, items: str, first: str, second: str) -> DataFrame:
+def item_pairs(sets: DataFrame, items: str, first: str, second: str) -> DataFrame:
     """Each pair of one row's sorted items; they are listed item by item, so a long post needs no long array."""
     each = sets.select(items, F.posexplode(items).alias("at", first))
     later = F.slice(items, F.col("at") + 2, F.greatest(F.size(items) - F.col("at") - 1, F.lit(0)))
@@ -148,7 +148,7 @@ def word_pmi(spark: SparkSession, tables_dir: str, min_pair_posts: int = 10) ->
     frequent = term_posts.where(F.col("c") >= min_pair_posts)
     kept = post_terms.join(frequent.select("term"), "term", "left_semi")
     sets = kept.groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    pairs = _pairs(sets, "terms", "term_x", "term_y")
+    pairs = item_pairs(sets, "terms", "term_x", "term_y")
     pair_posts = pairs.groupBy("term_x", "term_y").agg(F.count(F.lit(1)).alias("pair_posts")).where(
         F.col("pair_posts") >= min_pair_posts
     )
@@ -167,7 +167,7 @@ def tag_topic_clusters(spark: SparkSession, tables_dir: str, min_posts: int = 3)
     post_tags = t.tags(keep=RECORD_KEY).select(*RECORD_KEY, "tag").distinct()
     nodes = post_tags.select(F.col("tag").alias("node")).distinct()
     sets = post_tags.groupBy(*RECORD_KEY).agg(F.array_sort(F.collect_list("tag")).alias("tags")).where(F.size("tags") > 1)
-    pairs = _pairs(sets, "tags", "src", "dst")
+    pairs = item_pairs(sets, "tags", "src", "dst")
     edges = pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") >= min_posts)
     labels = connected_components(nodes, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Rows above which a lookup table is never broadcast; such tables are joined by shuffle instead.
 BROADCAST_ROW_LIMIT = 200_000
@@ -62,3 +63,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for broadcast if there are few of them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROW_LIMIT else rows

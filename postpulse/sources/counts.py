@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import full_match
+from postpulse.sources.tables import LONGEST_FILE_AGE
 
 HISTORY_COLUMNS = ["kind", "window_end", "term1", "term2", "age", "gender", "count"]
 HISTORY_SCHEMA = "kind STRING, window_end TIMESTAMP, term1 STRING, term2 STRING, age INT, gender STRING, count BIGINT"
@@ -83,6 +84,15 @@ def read_count_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     return spark.read.text(globs).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
+def read_count_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New count files under ``root`` (or a glob of roots) as a stream of ``file_path, content``, one row per file."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", LONGEST_FILE_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(f"{root.rstrip('/')}/*/*/part-00000").select(F.col("path").alias("file_path"), "content")
+
+
 def place_partition_files(spark: SparkSession, staging: str, out: str, column: str) -> int:
     """Move each file written under ``<staging>/<column>=<relative path>/`` to ``<out>/<relative
     path>``, then remove the staging folder, which the caller created in the same run.

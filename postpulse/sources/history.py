@@ -24,7 +24,7 @@ def with_window_hour(counts: DataFrame) -> DataFrame:
 
 
 def write_history(counts: DataFrame, path: str, files_per_hour: int | None = None, source: str | None = None, batch: int = 0,
-                  ranges: runs.Ranges | None = None, as_of: int | None = None) -> int | None:
+                  ranges: runs.Ranges | None = None, as_of: int | None = None, marks: dict[str, int] | None = None) -> int | None:
     """Replace the windows present in ``counts`` in the history at ``path``; others are not written.
 
     Rows are gathered by kind and hour, and Spark splits large hours by size, so the number of files follows the
@@ -36,7 +36,7 @@ def write_history(counts: DataFrame, path: str, files_per_hour: int | None = Non
         rows = rows.repartition(*PARTITION_COLUMNS, F.pmod(F.xxhash64(*HISTORY_COLUMNS[1:-1]), F.lit(files_per_hour)))
     else:
         rows = rows.hint("rebalance", *PARTITION_COLUMNS)
-    return write_gathered(rows, path, source=source, batch=batch, ranges=ranges, as_of=as_of)
+    return write_gathered(rows, path, source=source, batch=batch, ranges=ranges, as_of=as_of, marks=marks)
 
 
 def write_gathered(rows: DataFrame, path: str, **run) -> int | None:
