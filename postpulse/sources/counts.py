@@ -85,7 +85,10 @@ def read_count_files(spark: SparkSession, roots: list[str]) -> DataFrame:
 
 
 def read_count_files_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New count files under ``root`` (or a glob of roots) as a stream of ``file_path, content``, one row per file."""
+    """New count files under ``root`` (or a glob of roots) as a stream of ``file_path, content``, one row per file.
+
+    Spark's readers pass over files of zero bytes.
+    """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     reader = spark.readStream.format("binaryFile").schema(schema).option("maxFileAge", LONGEST_FILE_AGE)
     if max_files_per_trigger:
