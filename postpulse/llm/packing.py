@@ -8,8 +8,11 @@ Sequences of one length share a bucket, from which batches are drawn.
 from __future__ import annotations
 
 import base64
+import json
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -18,17 +21,52 @@ from pyspark.sql import functions as F
 #: How byte-level BPE cuts text into the stretches that it encodes one by one.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space as the pattern's ``\\s`` has it, in runs that are encoded on their own.
+_LONG_SPACE = 10_000
+_LONG_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % _LONG_SPACE)
+
 PIECES = "doc_id long, start long, length long, tokens binary, doc_tokens long"
 
 #: Pieces handed to Spark at once.
 _ROWS = 4096
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE encoding from a file of lines ``<base64 bytes> <id>``; no text is special."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+class Encoder:
+    """Byte-level BPE from a file of lines ``<base64 bytes> <id>``, with the same ids as the tokenizer's own library.
+
+    ``special`` gives texts that are one id wherever they stand.
+    """
+
+    def __init__(self, path: str, special: dict[str, int]):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._special = special
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def ids(self, text: str) -> np.ndarray:
+        if len(text) < _LONG_SPACE or not _LONG_SPACES.search(text):
+            return self._encoding.encode_to_numpy(text, allowed_special="all")
+        # The pattern looks back over all of a run of white space, for which a very long one leaves no room.
+        parts = re.split(f"({'|'.join(map(re.escape, self._special))})", text) if self._special else [text]
+        return np.concatenate([ids for part in parts for ids in self._long(part)])
+
+    def _long(self, text: str) -> Iterator[np.ndarray]:
+        """The ids of a text without special texts inside, cut around its long runs of white space."""
+        at = 0
+        for run in _LONG_SPACES.finditer(text):
+            # A run's last character belongs to what follows it, if anything does.
+            end = run.end() - (run.end() < len(text))
+            yield self._encoding.encode_to_numpy(text[at:run.start()], allowed_special="all")
+            yield self._whole.encode_to_numpy(text[run.start():end])
+            at = end
+        yield self._encoding.encode_to_numpy(text[at:], allowed_special="all")
+
+
+def special_texts(path: str) -> dict[str, int]:
+    """The texts that a tokenizer file in JSON adds to its vocabulary, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -37,19 +75,19 @@ def piece_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in reversed(range(longest.bit_length())) if rest >> b & 1]
 
 
-def pack(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id: int = 1, special: dict[str, int] | None = None) -> DataFrame:
     """``doc_id, start, length, tokens, doc_tokens, bucket, sequence_id, offset``, one row per piece.
 
     ``tokens`` holds the piece's ids as little-endian 32-bit integers; ``start`` counts the document's ids
     before it.  Every document ends with ``end_id``, so a null or empty text gives one piece of that id
     alone.  ``sequence_id`` is unique within one run and ``offset`` always 0, as a sequence is one piece.
-    ``longest`` must be a power of two.  ``ranks_path`` is a file that every executor can open.
+    ``longest`` must be a power of two.  ``special`` maps texts to the one id that stands for them.  ``ranks_path`` is a file that every executor can open.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
+        encoder = Encoder(ranks_path, special or {})
         columns: tuple[list, ...] = ([], [], [], [], [])
 
         def full() -> pa.RecordBatch:
@@ -61,7 +99,7 @@ def pack(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id: int = 1)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes()
+                ids = encoder.ids(text.as_py() or "").astype("<u4").tobytes()
                 ids += end_id.to_bytes(4, "little")
                 start, total = 0, len(ids) // 4
                 for length in piece_lengths(total, longest):
@@ -80,6 +118,11 @@ def pack(docs: DataFrame, ranks_path: str, longest: int = 2048, end_id: int = 1)
     })
 
 
+def pack_by(docs: DataFrame, folder: str, name: str = "byte_bpe_50k") -> DataFrame:
+    """``pack`` with the tokenizer ``name`` of a folder that the driver and all executors can open."""
+    return pack(docs, f"{folder}/{name}.tiktoken", special=special_texts(f"{folder}/{name}.json"))
+
+
 def write_buckets(pieces: DataFrame, path: str) -> None:
     """Write packed sequences with one folder per length, so that a batch reads equal lengths."""
     pieces.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)

@@ -32,7 +32,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into sequences of a power of two tokens, with a checksum of each piece's ids."""
-    pieces = packing.pack(_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack_by(_table(spark, tables_dir, "documents"), os.environ["TOKENIZER_DIR"])
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "bucket")
 
 
