@@ -22,9 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.blocks import (
-    BLOCK_BYTES, MESSAGE, answer, block_count, bucket_edges, hashed_blocks, messages, read_answers,
-)
+from postpulse.llm.blocks import BLOCK_BYTES, MESSAGE, bucket_edges, hashed_blocks, messages
 from postpulse.llm.components import components
 from postpulse.llm.hashing import distinct, mix, window_hashes
 from postpulse.session import work_root
@@ -35,6 +33,12 @@ _BINS = BANDS * ROWS
 #: Characters that are hashed together, that a task compares, and above which the lines of one key are split.
 _SLICE, TASK_CHARS, KEY_CHARS = 1 << 18, 1 << 21, 1 << 18
 _EMPTY = np.iinfo(np.uint64).max
+#: Lines with fewer shingles would leave too many bins empty.
+FEW = 45
+#: Odd factors, each of which puts hashes in an order of its own.
+_FACTORS = np.random.default_rng(11).integers(1, 2**63, _BINS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: What a line adds to the size of its block.
+LINE_BYTES = 100
 
 
 def _codes(text: str) -> np.ndarray:
@@ -65,13 +69,12 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.r_[line[whole], short], np.concatenate([hashes[whole], *own])
 
 
-def _signatures(lines: list[str]) -> np.ndarray:
+def _binned(line: np.ndarray, hashes: np.ndarray, count: int) -> np.ndarray:
     """One row of ``_BINS`` minima for each line, from one hash a shingle: its high bits choose the bin.
 
     An empty bin takes the value of the next one that is filled, mixed with its distance.
     """
-    line, hashes = shingles(lines)
-    minima = np.full(len(lines) * _BINS, _EMPTY, np.uint64)
+    minima = np.full(count * _BINS, _EMPTY, np.uint64)
     np.minimum.at(minima, line * _BINS + ((hashes >> np.uint64(32)) * np.uint64(_BINS) >> np.uint64(32)).view(np.int64), hashes)
     minima = minima.reshape(-1, _BINS)
     rows, bins = np.nonzero(minima == _EMPTY)
@@ -84,18 +87,43 @@ def _signatures(lines: list[str]) -> np.ndarray:
     return minima
 
 
+def _independent(line: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One row of ``_BINS`` minima for each line, each over an order of its own, for lines that would leave bins empty."""
+    firsts = np.flatnonzero(np.diff(line, prepend=-1))
+    return np.stack([np.minimum.reduceat(hashes * factor, firsts) for factor in _FACTORS], axis=1)
+
+
+def _bands(minima: np.ndarray, seed: int) -> np.ndarray:
+    """``BANDS`` keys for each row of minima."""
+    # A band takes every BANDS-th bin, as neighbouring bins may share a minimum.
+    parts = minima.reshape(len(minima), ROWS, BANDS)
+    mixed = np.full((len(minima), BANDS), np.arange(BANDS, dtype=np.uint64) + np.uint64(seed))
+    for row in range(ROWS):
+        mixed = mix(mixed * np.uint64(31) + parts[:, row])
+    return mixed
+
+
 def line_keys(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's own hash, and one row of ``BANDS`` keys for each."""
-    names, keys = [], []
-    for _, part in _slices(lines):
-        # A band takes every BANDS-th bin, as neighbouring bins may share a minimum.
-        bands = _signatures(part).reshape(len(part), ROWS, BANDS)
-        mixed = np.full((len(part), BANDS), np.arange(BANDS, dtype=np.uint64))
-        for row in range(ROWS):
-            mixed = mix(mixed * np.uint64(31) + bands[:, row])
-        keys.append(mixed)
-        names.append(pd.util.hash_array(np.array(part, object), categorize=False))
-    return np.concatenate(names), np.concatenate(keys)
+    """The number of a line and a key, for each key of each line.
+
+    Short lines have keys of another kind than long ones.  Those in between have both, so lines that may be similar always
+    have keys of one kind.
+    """
+    owners, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for low, part in _slices(lines):
+        line, hashes = shingles(part)
+        order = np.argsort(line, kind="stable")
+        line, hashes = line[order], hashes[order]
+        sizes = np.bincount(line, minlength=len(part))
+        for seed, chosen, minima in ((0, sizes >= 0.8 * FEW, _binned), (BANDS, sizes < FEW, _independent)):
+            rows = np.flatnonzero(chosen)
+            if len(rows):
+                held = chosen[line]
+                place = (np.cumsum(chosen) - 1)[line[held]]
+                found = minima(place, hashes[held], len(rows)) if minima is _binned else minima(place, hashes[held])
+                owners.append(np.repeat(low + rows, BANDS))
+                keys.append(_bands(found, seed).ravel())
+    return np.concatenate(owners), np.concatenate(keys)
 
 
 def _text_lines(text: str | None) -> list[str]:
@@ -103,62 +131,67 @@ def _text_lines(text: str | None) -> list[str]:
     return [line.strip().lower() for line in (text or "").split("\n")]
 
 
-class _Lines:
-    """The distinct lines of a block and its request about their keys."""
-
-    def __init__(self, table: pa.Table, buckets: int) -> None:
-        self.lines = list({line for text in table.column("text") for line in _text_lines(text.as_py()) if line})
-        names, keys = line_keys(self.lines) if self.lines else (np.empty(0, np.uint64), np.empty((0, BANDS), np.uint64))
-        self.names, self.keys = names, keys.ravel()
-        self.order = np.argsort(self.keys)
-        self.edges = bucket_edges(self.keys[self.order], buckets)
-
-    def request(self) -> list[bytes]:
-        parts = [self.order[a:b] for a, b in pairwise(self.edges)]
-        return [np.r_[self.keys[p], self.names[p // BANDS]].tobytes() for p in parts]
-
-    def shared(self, answers: pa.Table) -> pa.Table:
-        """``line, text, keys`` of each line that is this block's to send, with the keys it shares with other lines."""
-        flags = np.empty(len(self.keys), bool)
-        flags[self.order] = read_answers(answers, np.diff(self.edges))
-        flags = flags.reshape(-1, BANDS)
-        rows = np.flatnonzero(flags.any(1))
-        keys = self.keys.reshape(-1, BANDS).view(np.int64)
-        return pa.table({
-            "line": pa.array(self.names[rows].view(np.int64)), "text": pa.array([self.lines[r] for r in rows], pa.string()),
-            "keys": pa.array([keys[r][flags[r]] for r in rows], pa.list_(pa.int64())),
-        })
-
-
-def _shared_keys(requests: list[np.ndarray]) -> list[np.ndarray]:
-    """For each key of each block: do different lines have it, and is this the first block with this line?"""
-    halves = [np.split(r, 2) for r in requests]
-    sizes = [len(h[0]) for h in halves]
-    _, key = distinct(np.concatenate([h[0] for h in halves]))
-    lines = np.concatenate([h[1] for h in halves])
+def _distinct_lines(table: pa.Table) -> tuple[list[str], np.ndarray]:
+    """The distinct lines of a block, and a hash that names each."""
+    lines = list({line for text in table.column("text") for line in _text_lines(text.as_py()) if line})
+    return lines, pd.util.hash_array(np.array(lines, object), categorize=False)
+
+
+def _requests(table: pa.Table, buckets: int) -> list[bytes]:
+    """For each bucket, the keys of a block's lines and the names of these lines."""
+    lines, names = _distinct_lines(table)
+    owners, keys = line_keys(lines)
+    order = np.argsort(keys)
+    keys, owners = keys[order], names[owners[order]]
+    return [np.r_[keys[a:b], owners[a:b]].tobytes() for a, b in pairwise(bucket_edges(keys, buckets))]
+
+
+def _shared_lines(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """``line, text, keys`` of each line that is this block's to send, with the keys it shares with other lines."""
+    halves = [np.frombuffer(p, np.uint64).reshape(2, -1) for p in answers.column("payload").to_pylist()]
+    keys, owners = np.concatenate(halves, axis=1) if halves else np.empty((2, 0), np.uint64)
+    order = np.argsort(owners, kind="stable")
+    keys, owners = keys[order].view(np.int64), owners[order]
+    firsts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]]) if len(owners) else np.empty(0, np.int64)
+    lines, names = _distinct_lines(table)
+    by_name = np.argsort(names)
+    rows = by_name[np.searchsorted(names[by_name], owners[firsts])]
+    return pa.table({
+        "line": pa.array(names[rows].view(np.int64)), "text": pa.array([lines[r] for r in rows], pa.string()),
+        "keys": pa.ListArray.from_arrays(pa.array(np.r_[firsts, len(keys)], pa.int32()), pa.array(keys)),
+    })
+
+
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """Of each block's keys in a bucket, those that different lines have, where this is the first block with the line."""
+    table = table.sort_by("block")
+    halves = [np.frombuffer(p, np.uint64).reshape(2, -1) for p in table.column("payload").to_pylist()]
+    keys, lines = np.concatenate(halves, axis=1)
+    _, key = distinct(keys)
     pairs, pair = distinct(mix(lines) + key.astype(np.uint64))
-    block = np.repeat(np.arange(len(halves)), sizes)
+    block = np.repeat(np.arange(len(halves)), [h.shape[1] for h in halves])
     first = np.full(len(pairs), len(halves))
     np.minimum.at(first, pair, block)
     key_of = np.zeros(len(pairs), np.int64)
     key_of[pair] = key
-    different = np.bincount(key_of, minlength=len(pairs))[key] > 1
-    return np.split(different & (first[pair] == block), np.cumsum(sizes)[:-1])
+    shared = (np.bincount(key_of, minlength=len(pairs))[key] > 1) & (first[pair] == block)
+    ends = np.cumsum([0, *[h.shape[1] for h in halves]])
+    payload = [np.r_[keys[a:b][shared[a:b]], lines[a:b][shared[a:b]]].tobytes() for a, b in pairwise(ends)]
+    return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "payload": pa.array(payload, pa.binary())})
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``line, root``: the hash of each line that is near a different one, and that of its component."""
-    count = block_count(docs, block_bytes)
+    # A line takes the memory of its keys besides that of its text.
+    size = F.octet_length("text") + LINE_BYTES * (F.length("text") - F.length(F.translate("text", "\n", "")) + 1)
+    count = 1 + (docs.agg(F.sum(size)).first()[0] or 0) // block_bytes
     by_block = hashed_blocks(docs, count).groupBy("block")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
-        return messages(key[0].as_py(), _Lines(table, count).request())
-
-    def send(table: pa.Table, answers: pa.Table) -> pa.Table:
-        return _Lines(table, count).shared(answers)
+        return messages(key[0].as_py(), _requests(table, count))
 
-    answers = answer(by_block.applyInArrow(ask, MESSAGE), _shared_keys)
-    sent = by_block.cogroup(answers.groupBy("block")).applyInArrow(send, "line long, text string, keys array<long>")
+    answers = by_block.applyInArrow(ask, MESSAGE).groupBy("bucket").applyInArrow(_shared_keys, MESSAGE)
+    sent = by_block.cogroup(answers.groupBy("block")).applyInArrow(_shared_lines, "line long, text string, keys array<long>")
     # A line can come from several blocks, each with the keys for which it was the first.
     sent = sent.checkpoint()
     keyed = sent.select("line", F.length("text").cast("long").alias("chars"), F.explode("keys").alias("key"))
@@ -252,9 +285,11 @@ def _similar_pairs(keyed: DataFrame, texts: DataFrame, similarity: float) -> Dat
     return roots.selectExpr("node AS a", "root AS b").union(_compare(_apart(placed), texts, similarity).select("a", "b"))
 
 
-def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: int = BLOCK_BYTES, counts: bool = True) -> DataFrame:
     """The columns of ``docs`` with ``text`` left without repeated lines, and ``n_lines`` and ``n_removed``.
 
+    The two counts take the place of columns of these names; without ``counts`` they are left out.
+
     Lines are compared in lower case and without white space around them.  Equal lines and lines linked by a
     similarity of at least ``similarity`` form a component, of which the first line stays: that of the smallest
     id, and within a text the uppermost.  Rows without an id come first.  Blank lines stay.  Every row stays,
@@ -279,7 +314,7 @@ def drop_similar_lines(docs: DataFrame, similarity: float = 0.8, block_bytes: in
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.coalesce(F.array_contains("_dropped", i), F.lit(False)))
     total = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     joined = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.select(
-        *[(F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")) if c == "text" else F.col(c)).alias(c) for c in docs.columns],
-        total.alias("n_lines"), F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_removed"),
-    )
+    added = {"n_lines": total, "n_removed": F.coalesce(F.size("_dropped"), F.lit(0)).cast("long")} if counts else {}
+    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    columns = [(text if c == "text" else F.col(f"`{c}`")).alias(c) for c in docs.columns if c not in added]
+    return joined.select(*columns, *[value.alias(name) for name, value in added.items()])

@@ -149,3 +149,18 @@ def test_empty_tables(spark, documents):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for job in (passages.drop_repeated_passages, suffix_dedup.drop_repeated_strings, line_dedup.drop_similar_lines, simhash.near_duplicates, simhash.keep_first):
         assert job(empty).count() == 0
+
+
+def test_short_and_long_similar_lines_share_keys():
+    rng = random.Random(9)
+    for length in (12, 16, 20, 40, 44, 52, 60, 100):
+        # One character at the end of a line of at least 12 leaves a similarity of 0.8 or more.
+        lines = ["".join(rng.choices("abcdefghij klmnop", k=length)) for _ in range(1000)]
+        keys = [set(zip(*map(np.ndarray.tolist, line_dedup.line_keys(side)))) for side in (lines, [line + "x" for line in lines])]
+        assert len({line for line, _ in keys[0] & keys[1]}) >= 980
+
+
+def test_line_counts_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([(1, "a line\na line", 7, 8)], "doc_id long, text string, n_lines int, n_removed int")
+    assert [tuple(r) for r in line_dedup.drop_similar_lines(docs).collect()] == [(1, "a line", 2, 1)]
+    assert [tuple(r) for r in line_dedup.drop_similar_lines(docs, counts=False).collect()] == [(1, "a line", 7, 8)]
