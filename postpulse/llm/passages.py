@@ -1,11 +1,9 @@
-"""Remove passages that an earlier document already holds, by a relative Lempel-Ziv parse.
+"""Remove passages that an earlier document already holds, found by fingerprints of runs of words.
 
 The corpus up to a document is its reference.  The reference is indexed in blocks: each holds the
-fingerprints of every run of ``window`` words of its documents.  A document is parsed greedily from left
-to right against all blocks: a factor begins at the first word whose run is indexed under a smaller id and
-grows by a word as long as the run that ends there is indexed too.  Where one factor ends and the next
-begins, the runs across the boundary are looked up like all others, so no repeated run is missed.  Every
-word inside a factor is removed.
+fingerprints of every run of ``window`` words of its documents.  Every run of a document is looked up in all
+blocks.  Runs that are indexed under a smaller id and overlap or touch make up one factor, and every
+word inside a factor is removed.  Factors carry no position in the reference.
 
 Fingerprints have 64 bits: of n distinct runs in a corpus, about n * n / 2**65 pairs are taken for equal
 by mistake.
