@@ -8,12 +8,16 @@ into one typed history table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.time import hms_label
+from postpulse.operators.tokens import remove_stop_terms, with_tokens
+from postpulse.operators.trends import trend_occurrences, trend_window_counts
+from postpulse.plans.history import posts_of_windows
+from postpulse.plans.inputs import TopicInputs
 from postpulse.plans.reports import age_distribution, followers, top_by_gender, trend
-from postpulse.session import fresh_folder
+from postpulse.session import fresh_folder, work_root
 from postpulse.sources.counts import HISTORY_COLUMNS, count_rows, dropped_count_lines, parse_count_lines
 from postpulse.sources.history import read_history, write_history
 from postpulse.sources.tables import read_table
@@ -131,3 +135,34 @@ def import_legacy_counts(spark: SparkSession, tables_dir: str, out_root: str | N
     write_history(merged, f"{root}/history")
     dropped_count_lines(lines).write.mode("errorifexists").parquet(f"{root}/dropped")
     return read_history(spark, f"{root}/history")
+
+
+def compare_days(posts: DataFrame, earlier: DataFrame, stop: DataFrame) -> DataFrame:
+    """Each word's and tag's share of its window beside its share of the window 24 hours earlier.
+
+    ``earlier`` has counts in the history layout.  Only windows that both days have are compared, and only the posts
+    in those are tokenized.  A share is NULL if nothing was counted that day, and ``lift``, the ratio of the shares, is
+    NULL for a term that is new.
+    """
+    work_root(posts.sparkSession)
+    key = ["kind", "window_end", "term"]
+    kinds = F.col("kind").isin("word", "tag")
+    stored = remove_stop_terms(earlier.where(kinds), stop, "term1")
+    yesterday = stored.groupBy("kind", (F.col("window_end") + F.expr("INTERVAL 24 HOURS")).alias("window_end"), F.col("term1").alias("term")).agg(
+        F.sum("count").alias("yesterday")).checkpoint()
+    near = posts_of_windows(posts, yesterday.select("window_end").distinct())
+    today = trend_window_counts(trend_occurrences(with_tokens(near), stop).where(kinds)).groupBy(
+        "kind", "window_end", F.col("term1").alias("term")).agg(F.sum("count").alias("today"))
+    both = today.unionByName(yesterday, allowMissingColumns=True).groupBy(*key).agg(F.sum("today").alias("today"), F.sum("yesterday").alias("yesterday"))
+    window = Window.partitionBy("kind", "window_end")
+    days = ["today", "yesterday"]
+    # A day without any term of the window has no sum there.
+    summed = both.withColumns({f"{d}_all": F.sum(d).over(window) for d in days}).where("today_all IS NOT NULL AND yesterday_all IS NOT NULL").fillna(0, days)
+    shares = summed.withColumns({f"{d}_share": F.try_divide(F.col(d), F.col(f"{d}_all")) for d in days})
+    return shares.select(*key, *days, "today_share", "yesterday_share", F.try_divide("today_share", "yesterday_share").alias("lift"))
+
+
+def day_over_day_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic's words and tags beside those that the older deployment counted 24 hours earlier."""
+    t = TopicInputs(spark, tables_dir)
+    return compare_days(t.posts, count_rows(t.table("count_file_lines")), t.stop)

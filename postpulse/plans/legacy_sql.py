@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from postpulse.plans.posts_sql import TOPIC_CTES, TWELVE, window_end_of
+
 _INT = "'-?[0-9]+'"
 
 COUNT_ROWS_CTES = (
@@ -66,3 +68,19 @@ LEGACY_NEXT_WORDS_SQL = (
 IMPORT_LEGACY_COUNTS_SQL = (
     COUNT_ROWS_CTES + "SELECT kind, window_end, term1, term2, age, gender, sum(count)::BIGINT AS count FROM rows GROUP BY ALL"
 )
+
+DAY_OVER_DAY_SQL = (
+    TOPIC_CTES + COUNT_ROWS_CTES.removeprefix("WITH ") + ",\n"
+    "marked AS (SELECT *, " + window_end_of("k") + " AS window_end FROM terms, " + TWELVE + "),\n"
+    "today AS (SELECT CASE WHEN starts_with(term, '#') THEN 'tag' ELSE 'word' END AS kind, window_end, term, count(*) AS n FROM marked\n"
+    "  WHERE regexp_full_match(term, '#?[a-z0-9]*[a-z][a-z0-9]*') AND NOT regexp_full_match(term, '#[0-9].*') GROUP BY ALL),\n"
+    "yesterday AS (SELECT kind, window_end + INTERVAL 24 HOUR AS window_end, term1 AS term, sum(count) AS n FROM rows\n"
+    "  WHERE kind <> 'bigram' AND term1 NOT IN (SELECT term FROM stop) GROUP BY ALL),\n"
+    "shared AS (SELECT kind, window_end FROM today INTERSECT SELECT kind, window_end FROM yesterday),\n"
+    "days AS (SELECT kind, window_end, term, coalesce(t.n, 0) AS today, coalesce(y.n, 0) AS yesterday\n"
+    "  FROM today t FULL JOIN yesterday y USING (kind, window_end, term) SEMI JOIN shared USING (kind, window_end)),\n"
+    "shares AS (SELECT *, today / nullif(sum(today) OVER w, 0) AS today_share, yesterday / nullif(sum(yesterday) OVER w, 0) AS yesterday_share\n"
+    "  FROM days WINDOW w AS (PARTITION BY kind, window_end))\n"
+    "SELECT kind, window_end, term, today::BIGINT AS today, yesterday::BIGINT AS yesterday, today_share, yesterday_share, "
+    "today_share / nullif(yesterday_share, 0) AS lift FROM shares"
+)

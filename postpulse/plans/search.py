@@ -1,4 +1,4 @@
-"""The search box's index: what to suggest after two typed words, or once a second word has begun."""
+"""The search box: what to suggest after two typed words or once a second word has begun, and which word was meant."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.operators.ranking import top_k
 from postpulse.plans.inputs import TopicInputs
-from postpulse.session import fresh_folder
+from postpulse.session import fresh_folder, work_root
 
 #: Files of a written index.  Each typed text lies in one of them.
 INDEX_PARTS = 64
@@ -60,3 +60,37 @@ def search_suggestion_index(spark: SparkSession, tables_dir: str, n: int = 5, ou
     path = f"{out_root or fresh_folder(spark, 'search')}/suggestions"
     write_index(suggestions(TopicInputs(spark, tables_dir).tokenized(), n), path)
     return read_index(spark, path).drop("part")
+
+
+def _without(word: Column, at: Column) -> Column:
+    """``word`` without its character at ``at``, counted from 1; the whole word for 0."""
+    return F.concat(F.substr(word, F.lit(1), at - 1), F.substr(word, at + 1))
+
+
+def corrections(words: DataFrame, least_length: int = 4, ratio: int = 10) -> DataFrame:
+    """``typed, suggestion, typed_uses, suggestion_uses`` for each rare word one edit away from a much more common one.
+
+    ``words.word`` has a row for each use.  An edit inserts, deletes or replaces a character or swaps two neighbours.  Two
+    words one edit apart are equal once a character is taken out of one or of both, so they meet under a hash of what is
+    left, at most a few dozen words a character, and no two words are compared otherwise.
+    """
+    work_root(words.sparkSession)
+    uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses")).checkpoint()
+    cuts = F.transform(F.sequence(F.lit(0), F.length("word")), lambda at: F.struct(
+        F.xxhash64(_without(F.col("word"), at)).alias("left"), at.alias("at"), F.when(at > 0, F.substr("word", at, F.lit(1))).alias("letter")))
+    rare = uses.where(F.length("word") >= least_length).select(F.col("word").alias("typed"), F.col("uses").alias("typed_uses"), F.inline(cuts))
+    common = uses.where(F.col("uses") >= ratio).select(
+        F.col("word").alias("suggestion"), F.col("uses").alias("suggestion_uses"), F.inline(cuts)).withColumnsRenamed({"at": "at2", "letter": "letter2"})
+    one_edit = (
+        ((F.col("at") == 0) != (F.col("at2") == 0)) | ((F.col("at") > 0) & (F.col("at") == F.col("at2")))
+        | ((F.abs(F.col("at") - F.col("at2")) == 1) & (F.col("letter") == F.col("letter2")))
+    )
+    same = _without(F.col("typed"), F.col("at")) == _without(F.col("suggestion"), F.col("at2"))
+    close = rare.join(common, "left").where((F.col("suggestion_uses") >= ratio * F.col("typed_uses")) & one_edit & same)
+    best = F.min(F.struct((-F.col("suggestion_uses")).alias("rank"), "suggestion", "suggestion_uses")).alias("best")
+    return close.groupBy("typed", "typed_uses").agg(best).select("typed", "best.suggestion", "typed_uses", "best.suggestion_uses")
+
+
+def search_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spelling help from the words of all posts of the topic."""
+    return corrections(TopicInputs(spark, tables_dir).words(keep=[]))

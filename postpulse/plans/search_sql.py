@@ -12,3 +12,10 @@ SUGGESTIONS_SQL = (
     "SELECT shape, typed, rank::INTEGER AS rank, suggestion, total FROM (SELECT *, row_number() OVER "
     "(PARTITION BY shape, typed ORDER BY total DESC, suggestion) AS rank FROM totals) WHERE rank <= 5"
 )
+
+CORRECTIONS_SQL = (
+    TOPIC_CTES + "uses AS (SELECT term AS word, count(*)::BIGINT AS uses FROM words GROUP BY 1)\n"
+    "SELECT t.word AS typed, s.word AS suggestion, t.uses AS typed_uses, s.uses AS suggestion_uses FROM uses t JOIN uses s\n"
+    "ON s.uses >= 10 * t.uses AND length(t.word) >= 4 AND abs(length(t.word) - length(s.word)) <= 1 AND damerau_levenshtein(t.word, s.word) = 1\n"
+    "QUALIFY row_number() OVER (PARTITION BY t.word ORDER BY s.uses DESC, s.word) = 1"
+)

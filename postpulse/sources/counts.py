@@ -11,6 +11,13 @@ All three kinds share one long layout: ``kind, window_end, term1, term2, age, ge
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,32 +103,27 @@ def read_count_files_stream(spark: SparkSession, root: str, max_files_per_trigge
     return reader.load(f"{root.rstrip('/')}/*/*/part-00000").select(F.col("path").alias("file_path"), "content")
 
 
-def place_partition_files(spark: SparkSession, staging: str, out: str, column: str) -> int:
-    """Move each file written under ``<staging>/<column>=<relative path>/`` to ``<out>/<relative
-    path>``, then remove the staging folder, which the caller created in the same run.
+def write_text_files(lines: DataFrame, out: str) -> int:
+    """Write the rows ``file_path, line_no, line`` as one text file for each path under ``out``; returns the number of files.
 
-    Each partition must hold exactly one file (one task wrote it).  These are file-system renames:
-    metadata operations, one per file and independent of each other, issued from a small thread
-    pool; no data passes through the Spark driver.
+    One task writes a file line by line under a hidden name beside its place and moves it there once it is whole.
+    A task that is repeated puts the same lines in the same place, so files are never partial or doubled.  ``out`` is any
+    place that Arrow's file systems can open, such as a local path or an ``hdfs://`` or ``s3a://`` address.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    from urllib.parse import unquote
-
-    jvm = spark.sparkContext._jvm
-    path_of = jvm.org.apache.hadoop.fs.Path
-    staged = path_of(staging)
-    fs = staged.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    sources = [s.getPath().toString() for s in (fs.globStatus(path_of(f"{staging.rstrip('/')}/{column}=*/part-*")) or [])]
-
-    def move(src: str) -> None:
-        # Partition values are written with %XX escapes for '/', '=' and the like.
-        relative = unquote(src.rsplit("/", 2)[1].split("=", 1)[1])
-        target = path_of(f"{out.rstrip('/')}/{relative}")
-        fs.mkdirs(target.getParent())
-        if not fs.rename(path_of(src), target):
-            raise OSError(f"could not move {src} to {target}")
-
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        list(pool.map(move, sources))
-    fs.delete(staged, True)
-    return len(sources)
+    address = out.rstrip("/").replace("s3a://", "s3://")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, root = FileSystem.from_uri(address)
+        rows = (row for b in batches for row in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True))
+        for path, group in groupby(rows, itemgetter(0)):
+            folder = f"{root}/{path}".rsplit("/", 1)[0]
+            fs.create_dir(folder, recursive=True)
+            unfinished = f"{folder}/_{uuid.uuid4().hex}"
+            with fs.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as sink:
+                for _, line in group:
+                    sink.write(line.encode() + b"\n")
+            fs.move(unfinished, f"{root}/{path}")
+            yield pa.RecordBatch.from_pydict({"file_path": [path]})
+
+    placed = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no").select("file_path", "line")
+    return placed.mapInArrow(write, "file_path string").count()
