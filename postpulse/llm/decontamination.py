@@ -18,10 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.hashing import distinct, mix, word_hashes
+from postpulse.llm.hashing import mix, window_hashes, word_hashes
 
 #: Places sampled for one key, keys drawn for each window, and benchmark items that one search looks for.
 SAMPLED, KEYS, ITEMS_AT_ONCE = 5, 24, 20_000
+#: Items with fewer words allow no edit at a similarity of 0.8 and are found by one hash of all their words.
+_SHORT = 5
 #: Text searched together, in bytes.
 _BATCH = 1 << 20
 _FILTER_BITS = 22
@@ -74,14 +76,19 @@ class Embedding:
 class ItemIndex:
     """The keys of all windows of the benchmark items, by window size."""
 
-    def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, least_words: int = 5) -> None:
+    def __init__(self, items: list[tuple[int, str]], similarity: float = 0.8, least_words: int = 1) -> None:
         self.items = [(i, w) for i, text in items if len(w := word_hashes((text or "").lower().encode())) >= least_words]
         self.similarity = similarity
         by_size = defaultdict(list)
+        short = defaultdict(list)
         for number, (_, words) in enumerate(self.items):
+            if len(words) < _SHORT and int((1 - similarity) * len(words) + 1e-9) == 0:
+                short[len(words)].append((window_hashes(words, len(words))[0], number))
+                continue
             # A window has between a third and two thirds of an item's words.  As windows begin every quarter
             # window in a document, two at least lie within any copy of the item.
             by_size[1 << (2 * len(words) // 3).bit_length() - 1].append(number)
+        self.short = {size: (np.array([h for h, _ in found], np.uint64), np.array([n for _, n in found])) for size, pairs in short.items() if (found := sorted(pairs))}
         self.sizes = []
         for size, numbers in sorted(by_size.items()):
             embedding = Embedding(size)
@@ -103,6 +110,10 @@ class ItemIndex:
         ``places`` counts each text's words from 0, so what is found does not depend on the texts around it.
         """
         found = []
+        for size, (hashes, numbers) in self.short.items():
+            runs = window_hashes(words[:-1], size)
+            low, high = np.searchsorted(hashes, runs, "left"), np.searchsorted(hashes, runs, "right")
+            found += [np.c_[numbers[low[at] : high[at]], np.full(high[at] - low[at], at)] for at in np.flatnonzero(high > low)]
         for embedding, known_keys, sources, known in self.sizes:
             starts = np.flatnonzero(places[: max(0, len(words) - embedding.size)] % embedding.stride == 0)
             if not len(starts):
@@ -164,12 +175,12 @@ def item_indexes(benchmark: DataFrame, similarity: float, least_words: int) -> I
         yield ItemIndex([(r["item_id"], r["text"]) for r in rows], similarity, least_words)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``doc_id, item_id, first_word, n_words, edits``: each document and benchmark item that it holds.
 
     An item is held if some stretch of the document turns into it with at most ``1 - similarity`` edits for each
-    word of the item, letter case aside.  Items with fewer than ``least_words`` words, null ones included, are
-    not looked for, as ordinary text holds them by chance.  The place is that of the best match.  A document's
+    word of the item, letter case aside.  Short items are thus found word for word.  Items with fewer than
+    ``least_words`` words, null ones included, are not looked for.  The place is that of the best match.  A document's
     row is searched whether or not its id is null or repeated.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
@@ -188,7 +199,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, l
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item in the sense of ``find_leaks``."""
+    """The rows of ``docs`` that hold no benchmark item in the sense of ``find_leaks``.
+
+    Items with fewer than ``least_words`` words drop no document, as ordinary text holds them by chance.
+    """
     for index in item_indexes(benchmark, similarity, least_words):
         docs = docs.where(~_holds_item(index)(F.col("text")))
     return docs

@@ -143,6 +143,21 @@ def _shard_links(radius: int):
     return search
 
 
+def _grouped(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """``doc_id, text_key, fingerprint, first`` for every row; ``first`` is the smallest id of its component, with a text's key."""
+    spark = docs.sparkSession
+    work_root(spark)
+    marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprints(shingle=shingle).alias("fingerprint")).checkpoint()
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key"))
+    distinct = marked.groupBy("fingerprint").agg(F.min(named).alias("first"))
+    shards = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(_masks(radius))])
+    dealt = distinct.select(F.explode(shards).alias("shard"), "fingerprint").repartition("shard").sortWithinPartitions("shard")
+    roots = components(dealt.mapInArrow(_shard_links(radius), "a long, b long"))
+    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    return marked.join(grouped.drop("first").join(firsts, "root").select("fingerprint", "first"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row.
 
@@ -150,25 +165,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     id is its smallest document id.  Equal texts always share a component, and so do all texts without a word,
     null included.  A row without an id belongs to its component but never names it.
     """
-    spark = docs.sparkSession
-    work_root(spark)
-    marked = docs.select("doc_id", fingerprints(shingle=shingle).alias("fingerprint")).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    shards = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(_masks(radius))])
-    dealt = distinct.select(F.explode(shards).alias("shard"), "fingerprint").repartition("shard").sortWithinPartitions("shard")
-    roots = components(dealt.mapInArrow(_shard_links(radius), "a long, b long"))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    ids = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(ids, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle, radius).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """The rows of ``docs`` without those that have a near duplicate with a smaller id.
 
-    Rows with one id are taken for copies of one document, and one of them stays.  Rows without an id stay.
+    Texts under one id are told apart: each stays unless it is a near duplicate of another that stays.  Of rows with the same
+    id and text one stays.  Rows without an id stay.
     """
-    extra = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "_text_key"]
+    extra = _grouped(docs, shingle, radius).where(F.struct("doc_id", "text_key") != F.col("first")).where("doc_id IS NOT NULL")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    kept = keyed.join(extra.select("doc_id", F.col("text_key").alias("_text_key")).distinct(), key, "left_anti").select(*keyed.columns)
     unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")
+    return kept.withColumn("_unnamed", unnamed).dropDuplicates([*key, "_unnamed"]).drop("_text_key", "_unnamed")

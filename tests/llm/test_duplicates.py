@@ -139,6 +139,14 @@ def test_near_duplicates_link_fingerprints(documents):
     assert sorted(k for k in kept if k is not None) == sorted({g for g in group.values() if g is not None})
 
 
+def test_texts_under_one_id_are_told_apart(documents):
+    first, second = "the quick brown fox jumps over the lazy dog", "a wholly different text about tides and ships"
+    rows = [(5, first), (5, second), (5, second), (6, first), (7, second), (None, second), (8, None), (8, "")]
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first(documents(rows)).collect()]
+    assert sorted(k for k in kept if k[0] == 5) == [(5, second), (5, first)] and (None, second) in kept
+    assert len(kept) == 4 and len([k for k in kept if k[0] == 8]) == 1
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(100)] + [(300, 200), (200, 200), (300, 200)]
     found = components(spark.createDataFrame(edges, "a long, b long")).collect()
