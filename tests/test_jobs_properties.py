@@ -168,6 +168,18 @@ def test_weighted_sums_equal_window_sums(spark, seconds, as_of, n):
     assert weighted == plain
 
 
+@pytest.mark.parametrize(("size_s", "slide_s"), [(60, 5), (30, 30), (105, 7)])
+def test_window_counts_shuffle_once_and_equal_sparks_windows(spark, size_s, slide_s):
+    rows = [(datetime.fromtimestamp(s, tz=timezone.utc), term) for s, term in
+            [(-3, "a"), (0, "a"), (4, "a"), (5, "b"), (59, None), (60, "a"), (61, None), (3599, "b"), (3600, "b"), (3600, "b")]]
+    df = spark.createDataFrame(rows, "ts timestamp, term string")
+    counts = window_counts(df, ["term"], size_s=size_s, slide_s=slide_s)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    window = F.window("ts", f"{size_s} seconds", f"{slide_s} seconds")
+    expected = df.groupBy(window.alias("w"), "term").count().select("w.end", "term", "count")
+    assert sorted(map(str, counts.collect())) == sorted(str(r).replace("end=", "window_end=") for r in expected.collect())
+
+
 def test_window_counts_sum_to_twelve_per_occurrence(spark, small_dir):
     terms = TopicInputs(spark, small_dir).terms(keep=["ts", "age", "gender"])
     total = window_counts(terms, ["term", "age", "gender"]).agg(F.sum("count")).first()[0]
