@@ -180,6 +180,12 @@ def test_window_counts_shuffle_once_and_equal_sparks_windows(spark, size_s, slid
     assert sorted(map(str, counts.collect())) == sorted(str(r).replace("end=", "window_end=") for r in expected.collect())
 
 
+def test_term_counts_move_their_rows_once(spark, small_dir):
+    plan = topic.window_term_counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # The stop list has a shuffle of its own, without ages.
+    assert len([step for step in plan.splitlines() if "Exchange hashpartitioning" in step and "age#" in step]) == 1
+
+
 def test_window_counts_sum_to_twelve_per_occurrence(spark, small_dir):
     terms = TopicInputs(spark, small_dir).terms(keep=["ts", "age", "gender"])
     total = window_counts(terms, ["term", "age", "gender"]).agg(F.sum("count")).first()[0]
