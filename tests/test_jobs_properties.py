@@ -186,6 +186,12 @@ def test_term_counts_move_their_rows_once(spark, small_dir):
     assert len([step for step in plan.splitlines() if "Exchange hashpartitioning" in step and "age#" in step]) == 1
 
 
+def test_word_counts_list_windows_after_the_sums(spark, small_dir):
+    plan = topic.window_word_counts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # The plan's last steps come first.
+    assert plan.index("Generate posexplode") < plan.index("Aggregate")
+
+
 def test_window_counts_sum_to_twelve_per_occurrence(spark, small_dir):
     terms = TopicInputs(spark, small_dir).terms(keep=["ts", "age", "gender"])
     total = window_counts(terms, ["term", "age", "gender"]).agg(F.sum("count")).first()[0]
