@@ -433,3 +433,19 @@ def test_count_text_export_round_trip(spark, small_dir):
     back = sorted(tuple(r) for r in count_rows(read_count_files(spark, [out])).drop("file_path").collect())
     t = TopicInputs(spark, small_dir)
     assert back == sorted(tuple(r) for r in history.trend_history(t.posts, t.stop).collect())
+
+
+def test_stored_history_is_far_shorter_than_its_windows(spark, small_dir):
+    from postpulse.sources.history import stored_rows
+
+    root = tempfile.mkdtemp(prefix="postpulse-packed-")
+    listed = history.trend_history_backfill(spark, small_dir, out_root=root)
+    assert 4 * stored_rows(spark, f"{root}/history").count() < listed.count()
+
+
+def test_counts_of_rare_keys_are_shuffled_before_they_are_summed(spark, small_dir):
+    for counts in (topic.window_term_counts, topic.window_word_counts):
+        plan = counts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+        above, below = plan.split("Exchange hashpartitioning(span", 1)
+        assert "partial_sum" in above
+        assert "partial_sum" not in below
