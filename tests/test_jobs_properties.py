@@ -449,3 +449,10 @@ def test_counts_of_rare_keys_are_shuffled_before_they_are_summed(spark, small_di
         above, below = plan.split("Exchange hashpartitioning(span", 1)
         assert "partial_sum" in above
         assert "partial_sum" not in below
+
+
+def test_exported_lines_are_not_stored_twice(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="postpulse-export-"), "store")
+    plan = history.count_text_export(spark, small_dir, out_root=out)._jdf.queryExecution().executedPlan().toString()
+    # A stored copy of the lines would be scanned in place of the counts.
+    assert "ExistingRDD" not in plan and plan.count("Exchange hashpartitioning") == 1
