@@ -451,6 +451,16 @@ def test_counts_of_rare_keys_are_shuffled_before_they_are_summed(spark, small_di
         assert "partial_sum" not in below
 
 
+def test_more_tasks_sum_the_terms_of_more_records(spark, monkeypatch):
+    lines = [post_line(f"2024-01-01 00:00:{i:02d}", "u", f"rain falls{i}", 30, "f") for i in range(30)]
+    tables = write_tables(spark, {"feed_records": feed_rows(lines)})
+    expected = sorted(map(tuple, topic.window_word_counts(spark, tables).collect()))
+    monkeypatch.setattr("postpulse.plans.inputs.RECORDS_PER_TASK", 3)
+    counts = topic.window_word_counts(spark, tables)
+    assert counts.rdd.getNumPartitions() == 10
+    assert sorted(map(tuple, counts.collect())) == expected
+
+
 def test_exported_lines_are_not_stored_twice(spark, small_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="postpulse-export-"), "store")
     plan = history.count_text_export(spark, small_dir, out_root=out)._jdf.queryExecution().executedPlan().toString()
